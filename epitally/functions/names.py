@@ -8,12 +8,18 @@ hundred values), never to every report row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with the UDF, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # White space removed around a name: space, tab, line feed, carriage return,
 # form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\v"
