@@ -7,7 +7,7 @@ location texts.
 """
 
 from epitally.functions.counts import strict_count
-from epitally.functions.dates import lenient_date, parse_lenient_date
+from epitally.functions.dates import date_parts, lenient_date, parse_lenient_date, rolled_date
 from epitally.functions.fields import field, field_count, split_fields
 from epitally.functions.names import canonical_location, canonical_text
 from epitally.functions.rates import per_million, signed_ratio
@@ -15,11 +15,13 @@ from epitally.functions.rates import per_million, signed_ratio
 __all__ = [
     "canonical_location",
     "canonical_text",
+    "date_parts",
     "field",
     "field_count",
     "lenient_date",
     "parse_lenient_date",
     "per_million",
+    "rolled_date",
     "signed_ratio",
     "split_fields",
     "strict_count",

@@ -18,11 +18,11 @@ _INT32 = (-(2**31), 2**31 - 1)
 def strict_count(text: Column | str, bits: int = 32) -> Column:
     """``bigint`` value of ``text`` under the strict rule, null when broken."""
     col = F.col(text) if isinstance(text, str) else text
-    unpadded = F.regexp_replace(col, r"^([+-]?)0+(?=[0-9])", "$1")
-    value = unpadded.try_cast("bigint")
-    ok = col.rlike(_SHAPE) & value.isNotNull()
-    if bits == 32:
-        ok = ok & value.between(*_INT32)
-    elif bits != 64:
+    if bits not in (32, 64):
         raise ValueError(f"bits must be 32 or 64, not {bits}")
-    return F.when(ok, value)
+    value = F.when(
+        col.rlike(_SHAPE), F.regexp_replace(col, r"^([+-]?)0+(?=[0-9])", "$1").try_cast("bigint")
+    )
+    if bits == 64:
+        return value
+    return F.when(value.between(*_INT32), value)

@@ -27,13 +27,28 @@ _HEAD_RE = re.compile(_HEAD)
 _MAX_YEAR = 9999
 
 
-def lenient_date(text: Column | str) -> Column:
-    """Date parsed from ``text`` by the lenient rule, null if unparseable."""
+def date_parts(text: Column | str) -> Column:
+    """Struct of the year, month and day digits of ``text``; null fields if no match.
+
+    Computing the parts once as a column lets a staged projection reference
+    them without repeating the regular expressions.
+    """
     col = F.col(text) if isinstance(text, str) else text
     matched = col.rlike(_HEAD)
-    year = F.regexp_extract(col, _HEAD, 1).cast("int")
-    month = F.regexp_extract(col, _HEAD, 2).cast("long")
-    day = F.regexp_extract(col, _HEAD, 3).cast("long")
+    return F.when(
+        matched,
+        F.struct(
+            F.regexp_extract(col, _HEAD, 1).cast("int").alias("y"),
+            F.regexp_extract(col, _HEAD, 2).cast("long").alias("m"),
+            F.regexp_extract(col, _HEAD, 3).cast("long").alias("d"),
+        ),
+    )
+
+
+def rolled_date(parts: Column | str) -> Column:
+    """Date of a ``date_parts`` struct, rolling months and days over the calendar."""
+    p = F.col(parts) if isinstance(parts, str) else parts
+    year, month, day = p["y"], p["m"], p["d"]
     # Whole years the month part moves, and the day offset, must keep the
     # result inside 1..9999.
     years_moved = F.floor((month - 1) / 12)
@@ -44,8 +59,12 @@ def lenient_date(text: Column | str) -> Column:
         & (year + years_moved + day / 365.0 <= _MAX_YEAR - 1)
     )
     first_of_month = F.add_months(F.make_date(year, F.lit(1), F.lit(1)), (month - 1).cast("int"))
-    rolled = F.date_add(first_of_month, (day - 1).cast("int"))
-    return F.when(matched & in_calendar, rolled)
+    return F.when(p.isNotNull() & in_calendar, F.date_add(first_of_month, (day - 1).cast("int")))
+
+
+def lenient_date(text: Column | str) -> Column:
+    """Date parsed from ``text`` by the lenient rule, null if unparseable."""
+    return rolled_date(date_parts(text))
 
 
 def parse_lenient_date(text: str | None) -> _dt.date | None:

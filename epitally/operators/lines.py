@@ -25,7 +25,7 @@ from epitally.constants import (
     WINDOW_END,
     WINDOW_START,
 )
-from epitally.functions import field, field_count, lenient_date, split_fields, strict_count
+from epitally.functions import date_parts, field, rolled_date, strict_count
 from epitally.operators.filters import date_between, is_world
 
 REPORT_FIELDS = 4
@@ -35,18 +35,47 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "value")
 
 def classify_report_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``is_header``, ``has_location``, ``location``, ``date``,
-    ``new_cases`` and ``new_deaths`` (null where a rule breaks)."""
-    fields = split_fields("value", REPORT_FIELDS)
-    n_fields = field_count("value", REPORT_FIELDS)
-    return lines.select(
+    ``new_cases`` and ``new_deaths`` (null where a rule breaks).
+
+    The work is staged - trim, split, pick fields, type - so each intermediate
+    is computed once per line. The typed values leave through a one-row
+    ``inline`` generator: a filter on them (parse, quarantine, break flags)
+    is then evaluated on the computed values instead of being pushed down
+    and re-derived from the raw text for every condition.
+    """
+    trimmed = lines.select(*LINE_COLUMNS, F.regexp_replace("value", ",+$", "").alias("_trim"))
+    split = trimmed.select(
+        *LINE_COLUMNS,
+        F.split("_trim", ",", REPORT_FIELDS + 1).alias("_fields"),
+        (F.col("_trim") == "").alias("_empty"),
+    )
+    n_fields = F.when(F.col("_empty"), F.lit(0)).otherwise(F.size("_fields"))
+    picked = split.select(
         *LINE_COLUMNS,
+        n_fields.alias("_n"),
+        F.when(n_fields > 1, field(F.col("_fields"), 1)).alias("_f1"),
+        F.when(n_fields > 2, field(F.col("_fields"), 2)).alias("_f2"),
+        F.when(n_fields > 3, field(F.col("_fields"), 3)).alias("_f3"),
+    )
+    # Field 0 is the text before the first comma; the date pattern holds no
+    # comma, so matching it at the start of the line is the same test.
+    parts = picked.select(
+        *LINE_COLUMNS,
+        "_n",
+        "_f1",
+        date_parts("value").alias("_date_parts"),
+        strict_count("_f2").alias("_cases"),
+        strict_count("_f3").alias("_deaths"),
+    )
+    typed = F.struct(
         F.col("value").contains(HEADER_MARKER).alias("is_header"),
-        (n_fields > 1).alias("has_location"),
-        F.when(n_fields > 1, field(fields, 1)).alias("location"),
-        lenient_date(F.when(n_fields > 0, field(fields, 0))).alias("date"),
-        strict_count(F.when(n_fields > 2, field(fields, 2))).alias("new_cases"),
-        strict_count(F.when(n_fields > 3, field(fields, 3))).alias("new_deaths"),
+        (F.col("_n") > 1).alias("has_location"),
+        F.col("_f1").alias("location"),
+        rolled_date("_date_parts").alias("date"),
+        F.col("_cases").alias("new_cases"),
+        F.col("_deaths").alias("new_deaths"),
     )
+    return parts.select(*LINE_COLUMNS, F.inline(F.array(typed)))
 
 
 def parsed_ok() -> Column:
