@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF, so Python workers need not have the
 # package installed.
@@ -32,7 +33,7 @@ def canonical_text(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text).strip(WHITE_SPACE).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _canonical_udf(names: pd.Series) -> pd.Series:
     return names.map(canonical_text, na_action="ignore")
 
