@@ -7,7 +7,13 @@ location texts.
 """
 
 from epitally.functions.counts import strict_count
-from epitally.functions.dates import date_parts, lenient_date, parse_lenient_date, rolled_date
+from epitally.functions.dates import (
+    date_parts,
+    lenient_date,
+    parse_lenient_date,
+    plain_date,
+    rolled_date,
+)
 from epitally.functions.fields import field, field_count, split_fields
 from epitally.functions.names import canonical_location, canonical_text
 from epitally.functions.rates import per_million, signed_ratio
@@ -21,6 +27,7 @@ __all__ = [
     "lenient_date",
     "parse_lenient_date",
     "per_million",
+    "plain_date",
     "rolled_date",
     "signed_ratio",
     "split_fields",

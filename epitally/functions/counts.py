@@ -20,9 +20,9 @@ def strict_count(text: Column | str, bits: int = 32) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     if bits not in (32, 64):
         raise ValueError(f"bits must be 32 or 64, not {bits}")
-    value = F.when(
-        col.rlike(_SHAPE), F.regexp_replace(col, r"^([+-]?)0+(?=[0-9])", "$1").try_cast("bigint")
-    )
+    # Very long digit strings may still fit once their leading zeros go.
+    unpadded = F.regexp_replace(col, r"^([+-]?)0+(?=[0-9])", "$1").try_cast("bigint")
+    value = F.when(col.rlike(_SHAPE), F.coalesce(col.try_cast("bigint"), unpadded))
     if bits == 64:
         return value
     return F.when(value.between(*_INT32), value)

@@ -28,19 +28,21 @@ _MAX_YEAR = 9999
 
 
 def date_parts(text: Column | str) -> Column:
-    """Struct of the year, month and day digits of ``text``; null fields if no match.
+    """Struct of the year, month and day digits of ``text``; null if no match.
 
-    Computing the parts once as a column lets a staged projection reference
-    them without repeating the regular expressions.
+    One regular expression finds the leading ``digits-digits-digits``; a
+    split on ``-`` then gives the parts. Computing the parts once as a column
+    lets a staged projection reference them without repeating the work.
     """
     col = F.col(text) if isinstance(text, str) else text
-    matched = col.rlike(_HEAD)
+    head = F.regexp_extract(col, _HEAD, 0)
+    parts = F.split(head, "-", 3)
     return F.when(
-        matched,
+        head != "",
         F.struct(
-            F.regexp_extract(col, _HEAD, 1).cast("int").alias("y"),
-            F.regexp_extract(col, _HEAD, 2).cast("long").alias("m"),
-            F.regexp_extract(col, _HEAD, 3).cast("long").alias("d"),
+            parts[0].cast("int").alias("y"),
+            parts[1].cast("long").alias("m"),
+            parts[2].cast("long").alias("d"),
         ),
     )
 
@@ -62,9 +64,19 @@ def rolled_date(parts: Column | str) -> Column:
     return F.when(p.isNotNull() & in_calendar, F.date_add(first_of_month, (day - 1).cast("int")))
 
 
+def plain_date(text: Column | str) -> Column:
+    """Fast path: ``text`` that is exactly a valid ``year-month-day`` date.
+
+    Where this is not null it equals the lenient rule's result; the regular
+    expressions of the full rule are needed only where it is null.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    return F.try_to_date(col, "yyyy-M-d")
+
+
 def lenient_date(text: Column | str) -> Column:
     """Date parsed from ``text`` by the lenient rule, null if unparseable."""
-    return rolled_date(date_parts(text))
+    return F.coalesce(plain_date(text), rolled_date(date_parts(text)))
 
 
 def parse_lenient_date(text: str | None) -> _dt.date | None:

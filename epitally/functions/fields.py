@@ -16,6 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def without_trailing_commas(value: Column) -> Column:
+    """``value`` with its trailing commas (trailing empty fields) removed."""
+    return F.rtrim(value, F.lit(","))
+
+
 def split_fields(value: Column | str, needed: int) -> Column:
     """Array of the first ``needed`` fields of ``value`` (plus one for the rest).
 
@@ -23,8 +28,7 @@ def split_fields(value: Column | str, needed: int) -> Column:
     result is the field count up to ``needed + 1``.
     """
     col = F.col(value) if isinstance(value, str) else value
-    trimmed = F.regexp_replace(col, ",+$", "")
-    return F.split(trimmed, ",", needed + 1)
+    return F.split(without_trailing_commas(col), ",", needed + 1)
 
 
 def field(fields: Column, index: int) -> Column:
@@ -38,6 +42,6 @@ def field_count(value: Column | str, needed: int) -> Column:
     An empty line has no fields.
     """
     col = F.col(value) if isinstance(value, str) else value
-    return F.when(F.regexp_replace(col, ",+$", "") == "", F.lit(0)).otherwise(
+    return F.when(without_trailing_commas(col) == "", F.lit(0)).otherwise(
         F.size(split_fields(col, needed))
     )

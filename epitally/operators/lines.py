@@ -25,7 +25,9 @@ from epitally.constants import (
     WINDOW_END,
     WINDOW_START,
 )
-from epitally.functions import date_parts, field, rolled_date, strict_count
+from epitally.functions import date_parts, field, plain_date, rolled_date, strict_count
+from epitally.functions.fields import without_trailing_commas
+from epitally.operators.compute import with_computed
 from epitally.operators.filters import date_between, is_world
 
 REPORT_FIELDS = 4
@@ -43,7 +45,7 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
     is then evaluated on the computed values instead of being pushed down
     and re-derived from the raw text for every condition.
     """
-    trimmed = lines.select(*LINE_COLUMNS, F.regexp_replace("value", ",+$", "").alias("_trim"))
+    trimmed = lines.select(*LINE_COLUMNS, without_trailing_commas(F.col("value")).alias("_trim"))
     split = trimmed.select(
         *LINE_COLUMNS,
         F.split("_trim", ",", REPORT_FIELDS + 1).alias("_fields"),
@@ -57,25 +59,39 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
         F.when(n_fields > 2, field(F.col("_fields"), 2)).alias("_f2"),
         F.when(n_fields > 3, field(F.col("_fields"), 3)).alias("_f3"),
     )
-    # Field 0 is the text before the first comma; the date pattern holds no
-    # comma, so matching it at the start of the line is the same test.
-    parts = picked.select(
+    # Field 0 is the text before the first comma. Most dates are plain and
+    # take the fast path; the full lenient rule (regular expressions, calendar
+    # roll-over) runs only for the rest. Its pattern holds no comma, so
+    # matching it at the start of the line is the same as matching field 0.
+    fast = picked.select(
         *LINE_COLUMNS,
         "_n",
         "_f1",
-        date_parts("value").alias("_date_parts"),
+        "_f2",
+        "_f3",
+        plain_date(F.substring_index("value", ",", 1)).alias("_plain_date"),
+    )
+    parts = fast.select(
+        *LINE_COLUMNS,
+        "_n",
+        "_f1",
+        "_plain_date",
+        F.when(F.col("_plain_date").isNull(), date_parts("value")).alias("_date_parts"),
         strict_count("_f2").alias("_cases"),
         strict_count("_f3").alias("_deaths"),
     )
-    typed = F.struct(
-        F.col("value").contains(HEADER_MARKER).alias("is_header"),
-        (F.col("_n") > 1).alias("has_location"),
-        F.col("_f1").alias("location"),
-        rolled_date("_date_parts").alias("date"),
-        F.col("_cases").alias("new_cases"),
-        F.col("_deaths").alias("new_deaths"),
+    return with_computed(
+        parts,
+        LINE_COLUMNS,
+        {
+            "is_header": F.col("value").contains(HEADER_MARKER),
+            "has_location": F.col("_n") > 1,
+            "location": F.col("_f1"),
+            "date": F.coalesce(F.col("_plain_date"), rolled_date("_date_parts")),
+            "new_cases": F.col("_cases"),
+            "new_deaths": F.col("_deaths"),
+        },
     )
-    return parts.select(*LINE_COLUMNS, F.inline(F.array(typed)))
 
 
 def parsed_ok() -> Column:

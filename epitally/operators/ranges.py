@@ -29,9 +29,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.constants import MEASURE_COLUMNS, WINDOW_END, WINDOW_START, as_date
-from epitally.functions import lenient_date, parse_lenient_date
+from epitally.functions import date_parts, parse_lenient_date, rolled_date
 from epitally.operators.aggregates import dated_rows
+from epitally.operators.compute import with_computed
 from epitally.operators.joins import checked_broadcast
+from epitally.workspace import materialize
 
 REASONS = ("bad_format", "not_before", "too_early", "too_late", "bad_measure")
 
@@ -93,19 +95,27 @@ def range_request_check(requests: DataFrame) -> DataFrame:
     Resubmitted requests are identical copies and give one row. The
     request's ``measure`` is kept for ``request_totals``.
     """
-    parsed = requests.dropDuplicates(["request_id"]).select(
+    parts = requests.dropDuplicates(["request_id"]).select(
         "request_id",
-        lenient_date("start_text").alias("start_date"),
-        lenient_date("end_text").alias("end_date"),
         "measure",
+        date_parts("start_text").alias("_start"),
+        date_parts("end_text").alias("_end"),
+    )
+    parsed = with_computed(
+        parts,
+        ["request_id", "measure"],
+        {"start_date": rolled_date("_start"), "end_date": rolled_date("_end")},
     )
     reason = range_reason(F.col("start_date"), F.col("end_date"), F.col("measure"))
-    return parsed.select(
+    checked = with_computed(
+        parsed, ["request_id", "start_date", "end_date", "measure"], {"reason": reason}
+    )
+    return checked.select(
         "request_id",
         "start_date",
         "end_date",
-        reason.isNull().alias("accepted"),
-        reason.alias("reason"),
+        F.col("reason").isNull().alias("accepted"),
+        "reason",
         "measure",
     )
 
@@ -117,7 +127,7 @@ def running_totals(daily: DataFrame) -> DataFrame:
     Every location gets every day from the first to the last reported date of
     the whole feed, so a lookup by (location, day) always finds a row.
     """
-    series = (
+    series = materialize(
         dated_rows(daily)
         .groupBy("location", "date")
         .agg(
@@ -126,8 +136,8 @@ def running_totals(daily: DataFrame) -> DataFrame:
             F.count("new_cases").alias("cases_n"),
             F.sum("new_deaths").alias("deaths"),
             F.count("new_deaths").alias("deaths_n"),
-        )
-        .checkpoint()
+        ),
+        "location-day-sums",
     )
     first_day = series.select(F.min("date")).scalar()
     last_day = series.select(F.max("date")).scalar()
@@ -141,7 +151,8 @@ def running_totals(daily: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col(c), F.lit(0))).over(upto).alias(f"run_{c}")
         for c in ("rows", "cases", "cases_n", "deaths", "deaths_n")
     ]
-    return calendar.join(series, ["location", "date"], "left").select("location", "date", *sums).checkpoint()
+    running = calendar.join(series, ["location", "date"], "left").select("location", "date", *sums)
+    return materialize(running, "running-totals")
 
 
 def request_totals(checked: DataFrame, daily: DataFrame) -> DataFrame:

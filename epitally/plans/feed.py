@@ -39,21 +39,25 @@ def write_request_totals(
 ) -> None:
     """Write the answers of ``request_totals``, one sorted file per request.
 
-    ``<output>/totals/request_id=<id>/measure=<m>/`` holds ``location<TAB>total``
-    lines sorted by location; ``<output>/rejected`` holds the rejected requests
-    with their reason (Parquet). Each request's rows go to one task, so a file
-    per request needs no extra merge.
+    ``<output>/totals/request_id=<id>/`` holds ``location<TAB>total`` lines
+    sorted by location; ``<output>/rejected`` holds the rejected requests
+    with their reason (Parquet). Rows are hashed by request id into the
+    session's shuffle width - given explicitly, so adaptive execution does
+    not merge them into a few tasks that would write every folder serially -
+    and each request's rows land in one task, hence one file.
     """
     check_output_path(output_path, inputs)
+    spark = totals.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     line = F.concat(
         F.col("location"), F.lit("\t"), F.coalesce(F.col("total").cast("string"), F.lit(""))
     )
     (
-        totals.repartition("request_id")
-        .sortWithinPartitions("request_id", "measure", "location")
-        .select("request_id", "measure", line.alias("value"))
+        totals.repartition(width, "request_id")
+        .sortWithinPartitions("request_id", "location")
+        .select("request_id", line.alias("value"))
         .write.mode("overwrite")
-        .partitionBy("request_id", "measure")
+        .partitionBy("request_id")
         .text(f"{output_path}/totals")
     )
     (
@@ -65,12 +69,11 @@ def write_request_totals(
 
 
 def read_request_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    """The per-request files of ``write_request_totals`` as rows."""
+    """The per-request files of ``write_request_totals`` as (request_id, location, total)."""
     pattern = r"^(.*)\t([^\t]*)$"
     raw = F.regexp_extract("value", pattern, 2)
     return spark.read.text(f"{output_path}/totals").select(
         F.col("request_id").cast("bigint"),
-        F.col("measure").cast("string"),
         F.regexp_extract("value", pattern, 1).alias("location"),
         F.when(raw == "", F.lit(None)).otherwise(raw.cast("bigint")).alias("total"),
     )

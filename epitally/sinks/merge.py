@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from epitally.workspace import materialize
+
 TOTALS_COLUMNS = ("location", "total_cases", "total_deaths", "reports", "last_reported_at")
 _COMMIT_SCHEMA = StructType([StructField("committed", LongType()), StructField("version", LongType())])
 _APPLIED_SCHEMA = StructType([StructField("batch_day", DateType()), StructField("version", LongType())])
@@ -70,12 +72,15 @@ def merge_arrivals(
     # One pass over the arrivals: per day and location, materialised (days
     # times locations rows), then both the applied days and the increments
     # come from this small table.
-    by_day = keyed.groupBy("batch_day", "location").agg(
-        F.sum("new_cases").alias("total_cases"),
-        F.sum("new_deaths").alias("total_deaths"),
-        F.count(F.lit(1)).alias("reports"),
-        F.max("reported_at").alias("last_reported_at"),
-    ).checkpoint()
+    by_day = materialize(
+        keyed.groupBy("batch_day", "location").agg(
+            F.sum("new_cases").alias("total_cases"),
+            F.sum("new_deaths").alias("total_deaths"),
+            F.count(F.lit(1)).alias("reports"),
+            F.max("reported_at").alias("last_reported_at"),
+        ),
+        "arrival-day-sums",
+    )
     new_days = by_day.select("batch_day").distinct()
     if new_days.isEmpty():
         return version if version is not None else -1

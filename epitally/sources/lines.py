@@ -55,6 +55,25 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the session's cores if its scan has fewer splits.
+
+    Parsing text is CPU work per line. A feed that arrives as one unsplittable
+    file would otherwise be parsed by one task; spreading it by line id costs
+    a shuffle of that small input. Inputs with at least as many splits as cores
+    - every large input - are returned unchanged, with no shuffle. The check
+    only plans the scan.
+    """
+    cores = spark_cores(df.sparkSession)
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "line_id")
+    return df
+
+
+def spark_cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Feed lines from ``path``: a Parquet line table or raw text files.
 
@@ -63,5 +82,5 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     anything else is scanned as text with ``scan_lines``.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select(*LINE_COLUMNS)
-    return scan_lines(spark, path)
+        return spread_small_input(spark.read.parquet(path).select(*LINE_COLUMNS))
+    return spread_small_input(scan_lines(spark, path))
