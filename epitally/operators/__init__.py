@@ -21,10 +21,12 @@ from epitally.operators.filters import (
     is_world,
     out_of_window_rows,
     project_measure,
+    sort_by_location,
 )
 from epitally.operators.joins import checked_broadcast, join_population, missing_population
 from epitally.operators.lines import (
     classify_report_lines,
+    drop_header_lines,
     feed_file_audit,
     parse_report_lines,
     quarantined_report_lines,
@@ -66,6 +68,7 @@ __all__ = [
     "daily_top_locations",
     "date_between",
     "dated_rows",
+    "drop_header_lines",
     "delay_days",
     "delay_hours",
     "exclude_world",
@@ -92,6 +95,7 @@ __all__ = [
     "reporting_gaps",
     "request_totals",
     "seven_day_average",
+    "sort_by_location",
     "sum_by_location",
     "sum_by_period",
     "validate_range",

@@ -188,3 +188,8 @@ def feed_file_audit(lines: DataFrame) -> DataFrame:
         ),
         F.max("line_no").alias("last_line_no"),
     )
+
+
+def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
+    """Lines that do not contain ``marker`` (case-sensitive), wherever they are."""
+    return lines.filter(~F.col("value").contains(marker))

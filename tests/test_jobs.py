@@ -124,3 +124,14 @@ def test_line_numbers_are_exact_across_splits(spark, scratch):
             expected[(name, n)] = line
     assert got == expected
     assert lines.select(F.countDistinct("line_id")).first()[0] == len(expected)
+
+
+def test_command_line_runs_a_job_and_rejects_bad_ranges(spark, scratch):
+    from epitally.__main__ import main
+
+    feed = _write(scratch, "in/cases.csv", FEED_TEXT)
+    out = os.path.join(scratch, "cli-out")
+    assert main(["cases-job", feed, out, "--no-world"]) == 0
+    assert "World\t4294967294" not in _output_lines(out)
+    assert main(["deaths-job", feed, "2020-03-02", "2020-03-01", os.path.join(scratch, "x")]) == 2
+    assert not os.path.exists(os.path.join(scratch, "x"))
