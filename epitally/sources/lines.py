@@ -58,11 +58,12 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread ``df`` over the session's cores if its scan has fewer splits.
 
-    Parsing text is CPU work per line. A feed that arrives as one unsplittable
-    file would otherwise be parsed by one task; spreading it by line id costs
-    a shuffle of that small input. Inputs with at least as many splits as cores
-    - every large input - are returned unchanged, with no shuffle. The check
-    only plans the scan.
+    Parsing text is CPU work per line. A line table that arrives as one
+    unsplittable file would otherwise be parsed by one task; spreading it by
+    line id costs a shuffle of that small input. Inputs with at least as many
+    splits as cores - every large input - are returned unchanged, with no
+    shuffle. Call it on a plain scan: the check then only plans the scan
+    (on a plan with a shuffle, adaptive execution would run that stage).
     """
     cores = spark_cores(df.sparkSession)
     if df.rdd.getNumPartitions() < cores:
@@ -83,4 +84,5 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spread_small_input(spark.read.parquet(path).select(*LINE_COLUMNS))
-    return spread_small_input(scan_lines(spark, path))
+    # Text files split at block boundaries, so large feeds are already spread.
+    return scan_lines(spark, path)
