@@ -17,10 +17,11 @@ written file read back.
 The quarantine goes to a sibling folder, ``<output>.quarantine`` by default,
 as Parquet. An output folder that equals or contains an input is refused.
 
-Plan: one scan of the lines with a staged parse, a partial aggregate per
-task, one shuffle of one row per location and task, a final aggregate, and a
-single small task that sorts the per-location result into the file. The
-quarantine is a second, filter-only pass over the lines.
+Plan: one scan of the lines with a staged parse; one aggregation keyed by
+location for counted lines (partial before the shuffle, so one row per
+location and task crosses the network) and by line id for breaking lines;
+its small result is written once, then split into the sorted file (one small
+task sorts the per-location rows) and the quarantine.
 """
 
 from __future__ import annotations
@@ -55,15 +56,37 @@ from epitally.plans.feed import (
 )
 from epitally.sinks import check_output_path, read_tsv, write_sorted_tsv
 from epitally.sources import read_feed_lines, scan_lines, table_path
-from epitally.workspace import work_path
+from epitally.workspace import materialize, work_path
 
 
 def _quarantine_path(output_path: str, quarantine_path: str | None) -> str:
     return quarantine_path or f"{output_path.rstrip('/')}.quarantine"
 
 
-def _write_quarantine(classified: DataFrame, breaks: Column, path: str) -> None:
-    classified.filter(breaks).select(*LINE_COLUMNS).write.mode("overwrite").parquet(path)
+def totals_and_quarantine(
+    classified: DataFrame, counted: Column, breaks: Column, measure: str, name: str
+) -> DataFrame:
+    """One pass over classified lines giving both per-location totals and the
+    quarantined lines, written once as a table in the checkpoint folder.
+
+    Counted lines are grouped by location (partially aggregated before the
+    shuffle); breaking lines are keyed by their own line id, so they come out
+    unchanged. ``quarantined`` tells the two kinds of rows apart. The result
+    holds one row per location plus one per bad line, so the feed itself is
+    read once.
+    """
+    bad = breaks
+    rows = classified.filter(bad | counted).select(
+        bad.alias("quarantined"),
+        F.when(bad, F.col("line_id")).alias("_key"),
+        F.when(~bad, F.col("location")).alias("location"),
+        F.when(~bad, F.col(measure)).alias("_measure"),
+        *[F.when(bad, F.col(c)).alias(c) for c in LINE_COLUMNS],
+    )
+    grouped = rows.groupBy("quarantined", "_key", "location").agg(
+        F.sum("_measure").alias(name), *[F.first(c).alias(c) for c in LINE_COLUMNS]
+    )
+    return materialize(grouped.drop("_key"), "job-totals-and-quarantine")
 
 
 def _publish(
@@ -80,16 +103,17 @@ def _publish(
     quarantine = _quarantine_path(output_path, quarantine_path)
     check_output_path(output_path, inputs)
     check_output_path(quarantine, inputs)
-    totals = (
-        classified.filter(counted & ~breaks)
-        .groupBy("location")
-        .agg(F.sum(measure).alias(name))
-    )
+    both = totals_and_quarantine(classified, counted & ~breaks, breaks, measure, name)
+    totals = both.filter(~F.col("quarantined")).select("location", name)
     write_sorted_tsv(totals, "location", name, output_path)
-    _write_quarantine(classified, breaks, quarantine)
+    _write_quarantine(both, quarantine)
     return read_tsv(spark, output_path, "location", name, "bigint")
 
 
+def _write_quarantine(both: DataFrame, path: str) -> None:
+    both.filter(F.col("quarantined")).select(*LINE_COLUMNS).write.mode("overwrite").parquet(path)
+
+
 def cases_job(
     spark: SparkSession,
     input_path: str,
@@ -198,16 +222,15 @@ def rates_job(
     )
     classified = classify_report_lines(read_feed_lines(spark, input_path))
     breaks = breaks_rates()
-    totals = (
-        classified.filter(~F.col("is_header") & ~breaks)
-        .groupBy("location")
-        .agg(F.sum("new_cases").alias("_total"))
+    both = totals_and_quarantine(
+        classified, ~F.col("is_header") & ~breaks, breaks, "new_cases", "_total"
     )
+    totals = both.filter(~F.col("quarantined")).select("location", "_total")
     rates = totals.join(lookup, "location").select(
         "location", per_million("_total", "population").alias("cases_per_million")
     )
     write_sorted_tsv(rates, "location", "cases_per_million", output_path)
-    _write_quarantine(classified, breaks, quarantine)
+    _write_quarantine(both, quarantine)
     return read_tsv(spark, output_path, "location", "cases_per_million", "double")
 
 
