@@ -8,10 +8,14 @@ file into many tasks or packs several small files into one task:
 1. every line gets ``monotonically_increasing_id`` (ordered within a task) and
    the start offset of its file split from ``_metadata``;
 2. a small aggregate per (file, split) gives each split's line count and first
-   id, and a running sum over a file's splits gives the lines before it;
-3. a line's number is lines-before-split plus its position in the split.
-
-Only step 2 shuffles, and it shuffles one row per split, not per line.
+   id, and a running sum over a file's splits gives the lines before it; this
+   table (one row per split) is written once to the checkpoint folder;
+3. a line's number is lines-before-split plus its position in the split,
+   found by a broadcast join with the split table once its row count is
+   checked, so lines are never shuffled for it.
+
+Only step 2 shuffles, and it shuffles one row per split, not per line. The
+files are read twice: once to count lines per split, once to number them.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitally.operators.joins import checked_broadcast
+from epitally.workspace import materialize
+
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "value")
 
 
@@ -41,13 +48,14 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    splits = (
+    splits = materialize(
         raw.groupBy("file_name", "split_start")
         .agg(F.count(F.lit(1)).alias("split_lines"), F.min("line_id").alias("first_id"))
         .withColumn("lines_before", F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)))
-        .select("file_name", "split_start", "first_id", "lines_before")
+        .select("file_name", "split_start", "first_id", "lines_before"),
+        "line-splits",
     )
-    return raw.join(splits, ["file_name", "split_start"]).select(
+    return raw.join(checked_broadcast(splits), ["file_name", "split_start"]).select(
         "line_id",
         "file_name",
         (F.col("lines_before") + F.col("line_id") - F.col("first_id") + 1).alias("line_no"),
