@@ -26,7 +26,7 @@ from epitally.operators import (
 from epitally.sinks.tsv import check_output_path
 from epitally.sources import daily_reports, population_lines, populations, range_requests
 from epitally.sources import report_lines as _report_lines
-from epitally.workspace import work_path
+from epitally.workspace import materialize, work_path
 
 
 def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,10 +52,14 @@ def write_request_totals(
     line = F.concat(
         F.col("location"), F.lit("\t"), F.coalesce(F.col("total").cast("string"), F.lit(""))
     )
+    # The sort is on the written line itself: a sort key that the final
+    # projection drops does not survive the writer's own ordering by request
+    # id. The tab after the location sorts below every printable character,
+    # so line order is location byte order.
     (
         totals.repartition(width, "request_id")
-        .sortWithinPartitions("request_id", "location")
         .select("request_id", line.alias("value"))
+        .sortWithinPartitions("request_id", "value")
         .write.mode("overwrite")
         .partitionBy("request_id")
         .text(f"{output_path}/totals")
@@ -115,12 +119,12 @@ def run_totals_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer all requests, write the per-request files to a new work folder
     and return the answers.
 
-    The answers are built on running totals materialised in the checkpoint
-    folder, so returning them costs two small lookups, not another scan.
+    The answers are written once as a table in the checkpoint folder; the
+    per-request files and the returned rows both read that table.
     """
     output = work_path(spark, "totals_for_requests")
     checked = range_request_check(range_requests(spark, tables_dir))
-    totals = request_totals(checked, daily_reports(spark, tables_dir))
+    totals = materialize(request_totals(checked, daily_reports(spark, tables_dir)), "request-totals")
     write_request_totals(checked, totals, output)
     return totals
 

@@ -135,3 +135,24 @@ def test_command_line_runs_a_job_and_rejects_bad_ranges(spark, scratch):
     assert "World\t4294967294" not in _output_lines(out)
     assert main(["deaths-job", feed, "2020-03-02", "2020-03-01", os.path.join(scratch, "x")]) == 2
     assert not os.path.exists(os.path.join(scratch, "x"))
+
+
+def test_request_totals_write_one_sorted_file_per_request(spark, small_tables, scratch):
+    from epitally.operators import range_request_check, request_totals
+    from epitally.plans.feed import read_request_totals, write_request_totals
+    from epitally.sources import daily_reports, range_requests
+
+    checked = range_request_check(range_requests(spark, small_tables))
+    totals = request_totals(checked, daily_reports(spark, small_tables))
+    out = os.path.join(scratch, "requests")
+    write_request_totals(checked, totals, out)
+    folders = glob.glob(os.path.join(out, "totals", "request_id=*"))
+    assert len(folders) == checked.filter("accepted").join(totals.select("request_id").distinct(), "request_id").count()
+    for folder in folders:
+        lines = _output_lines(folder)
+        keys = [line.split("\t")[0] for line in lines]
+        assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+    back = read_request_totals(spark, out)
+    assert sorted(back.collect()) == sorted(totals.select("request_id", "location", "total").collect())
+    rejected = spark.read.parquet(os.path.join(out, "rejected"))
+    assert rejected.count() == checked.filter(~checked.accepted).count()
