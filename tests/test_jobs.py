@@ -156,3 +156,11 @@ def test_request_totals_write_one_sorted_file_per_request(spark, small_tables, s
     assert sorted(back.collect()) == sorted(totals.select("request_id", "location", "total").collect())
     rejected = spark.read.parquet(os.path.join(out, "rejected"))
     assert rejected.count() == checked.filter(~checked.accepted).count()
+
+
+def test_job_output_sorted_on_a_real_feed(spark, small_tables, scratch):
+    out = os.path.join(scratch, "cases")
+    got = jobs.cases_job(spark, os.path.join(small_tables, "report_lines.parquet"), out)
+    keys = [line.split("\t")[0] for line in _output_lines(out)]
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+    assert len(keys) == got.count()

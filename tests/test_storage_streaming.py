@@ -3,7 +3,9 @@ jobs, including restarts from saved progress."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 from pyspark.sql import Window
@@ -35,6 +37,13 @@ def test_store_replaces_only_present_dates(spark, small_tables, scratch):
     assert rows_of(stored.filter(F.col("date") == F.lit(day))) == rows_of(changed)
     nulls = stored.filter(F.col("date").isNull()).count()
     assert nulls == daily.filter(F.col("date").isNull()).count()
+    # Reading one date reads only its partition.
+    one = read_stored_reports(spark, path, daily.schema).filter(F.col("date") == F.lit(dt.date(2020, 2, 3)))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        one.explain()
+    assert "PartitionFilters: [isnotnull(date" in plan.getvalue()
+    assert rows_of(one) == rows_of(daily.filter(F.col("date") == F.lit(dt.date(2020, 2, 3))))
 
 
 def test_merge_is_idempotent_per_arrival_day(spark, small_tables, scratch):
