@@ -19,7 +19,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HEAD = r"^([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9})"
+_HEAD = r"^([0-9]+)-([0-9]+)-([0-9]+)"
 _HEAD_RE = re.compile(_HEAD)
 
 # Rolled-over dates must stay inside the calendar Spark supports; parts that
@@ -37,12 +37,18 @@ def date_parts(text: Column | str) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     head = F.regexp_extract(col, _HEAD, 0)
     parts = F.split(head, "-", 3)
+
+    def number(part: Column) -> Column:
+        # Whole digit run, leading zeros allowed; too long to fit gives null.
+        unpadded = F.regexp_replace(part, "^0+(?=[0-9])", "")
+        return F.when(F.length(unpadded) <= 18, unpadded.cast("long"))
+
     return F.when(
         head != "",
         F.struct(
-            parts[0].cast("int").alias("y"),
-            parts[1].cast("long").alias("m"),
-            parts[2].cast("long").alias("d"),
+            number(parts[0]).alias("y"),
+            number(parts[1]).alias("m"),
+            number(parts[2]).alias("d"),
         ),
     )
 
@@ -55,12 +61,17 @@ def rolled_date(parts: Column | str) -> Column:
     # result inside 1..9999.
     years_moved = F.floor((month - 1) / 12)
     in_calendar = (
-        (year >= 1)
+        year.isNotNull()
+        & month.isNotNull()
+        & day.isNotNull()
+        & (year >= 1)
         & (year + years_moved <= _MAX_YEAR - 1)
         & (year + years_moved >= 1)
         & (year + years_moved + day / 365.0 <= _MAX_YEAR - 1)
     )
-    first_of_month = F.add_months(F.make_date(year, F.lit(1), F.lit(1)), (month - 1).cast("int"))
+    first_of_month = F.add_months(
+        F.make_date(year.cast("int"), F.lit(1), F.lit(1)), (month - 1).cast("int")
+    )
     return F.when(p.isNotNull() & in_calendar, F.date_add(first_of_month, (day - 1).cast("int")))
 
 
@@ -87,6 +98,8 @@ def parse_lenient_date(text: str | None) -> _dt.date | None:
     if m is None:
         return None
     year, month, day = (int(g) for g in m.groups())
+    if max(year, month, day) >= 10**18:
+        return None
     years_moved = (month - 1) // 12
     if year < 1 or not 1 <= year + years_moved <= _MAX_YEAR - 1:
         return None

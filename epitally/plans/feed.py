@@ -133,16 +133,19 @@ def run_totals_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # CTEs: fields split with trailing empty fields removed, the lenient date rule
 # with calendar roll-over and the strict 32-bit count rule.
 
-_DATE_PATTERN = "'^([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9})'"
+_DATE_PATTERN = "'^([0-9]+)-([0-9]+)-([0-9]+)'"
 
 
 def _lenient_date_sql(text: str) -> str:
-    y = f"CAST(regexp_extract({text}, {_DATE_PATTERN}, 1) AS BIGINT)"
-    m = f"CAST(regexp_extract({text}, {_DATE_PATTERN}, 2) AS BIGINT)"
-    d = f"CAST(regexp_extract({text}, {_DATE_PATTERN}, 3) AS BIGINT)"
+    def part(i: int) -> str:
+        digits = f"regexp_replace(regexp_extract({text}, {_DATE_PATTERN}, {i}), '^0+([0-9])', '\\1')"
+        return f"(CASE WHEN length({digits}) <= 18 THEN CAST({digits} AS BIGINT) END)"
+
+    y, m, d = part(1), part(2), part(3)
     moved = f"floor(({m} - 1) / 12)"
     return (
-        f"CASE WHEN regexp_matches({text}, {_DATE_PATTERN}) AND {y} >= 1 "
+        f"CASE WHEN regexp_matches({text}, {_DATE_PATTERN}) AND {y} IS NOT NULL "
+        f"AND {m} IS NOT NULL AND {d} IS NOT NULL AND {y} >= 1 "
         f"AND {y} + {moved} BETWEEN 1 AND 9998 AND {y} + {moved} + {d} / 365.0 <= 9998 "
         f"THEN CAST((make_date(CAST({y} AS INTEGER), 1, 1) + to_months(CAST({m} - 1 AS INTEGER))) "
         f"+ to_days(CAST({d} - 1 AS INTEGER)) AS DATE) END"

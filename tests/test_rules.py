@@ -35,6 +35,10 @@ DATE_CASES = [
     (" 2020-01-05", None),
     ("not-a-date", None),
     ("0-01-01", None),
+    ("2020-01-0000000001", dt.date(2020, 1, 1)),
+    ("2020-0000000000002-01", dt.date(2020, 2, 1)),
+    ("2020-01-99999999999999999999", None),
+    ("2020-400-01", dt.date(2053, 4, 1)),
     (None, None),
 ]
 
@@ -120,3 +124,19 @@ def test_canonical_names():
     assert canonical_text("Cote d’Ivé ") == "cote d’ivé"
     assert canonical_text("  WORLD\t") == "world"
     assert canonical_text(None) is None
+
+
+def test_reference_sql_date_rule_agrees(duck):
+    from epitally.plans.feed import _lenient_date_sql
+
+    for text, expected in DATE_CASES:
+        got = duck.execute(f"SELECT {_lenient_date_sql('t')} FROM (SELECT ? AS t)", [text]).fetchall()
+        assert got[0][0] == expected, text
+
+
+def test_reference_sql_count_rule_agrees(duck):
+    from epitally.plans.feed import _strict_count_sql
+
+    for text, expected in COUNT_CASES:
+        got = duck.execute(f"SELECT {_strict_count_sql('t')} FROM (SELECT CAST(? AS VARCHAR) AS t)", [text]).fetchall()
+        assert got[0][0] == expected, repr(text)
