@@ -164,3 +164,16 @@ def test_job_output_sorted_on_a_real_feed(spark, small_tables, scratch):
     keys = [line.split("\t")[0] for line in _output_lines(out)]
     assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
     assert len(keys) == got.count()
+
+
+def test_cases_job_reads_a_glob(spark, scratch):
+    half = FEED_TEXT.splitlines(keepends=True)
+    _write(scratch, "in/a.csv", "".join(half[:8]))
+    _write(scratch, "in/b.csv", "".join(half[8:]))
+    _write(scratch, "in/skip.txt", "2020-02-01,Skipped,5,0\n")
+    got = as_dict(
+        jobs.cases_job(spark, os.path.join(scratch, "in", "*.csv"), os.path.join(scratch, "out")),
+        "location",
+        "total_cases",
+    )
+    assert got == Q1
