@@ -21,10 +21,25 @@ def date_between(column: str | Column, start: str | _dt.date, end: str | _dt.dat
     return col.between(F.lit(as_date(start)), F.lit(as_date(end)))
 
 
+def _letter_case_variants(word: str) -> list[str]:
+    variants = [""]
+    for ch in word:
+        variants = [v + c for v in variants for c in {ch.lower(), ch.upper()}]
+    return sorted(variants)
+
+
+# Every spelling of "world" in any letter case (32 texts). Only ASCII letters
+# change case to these, so membership equals a case-insensitive comparison.
+_WORLD_SPELLINGS = _letter_case_variants("world")
+
+
 def is_world(column: str | Column = "location") -> Column:
-    """True where the location equals ``world`` ignoring letter case."""
+    """True where the location equals ``world`` ignoring letter case.
+
+    A set lookup over the case variants; it needs no per-row case mapping.
+    """
     col = F.col(column) if isinstance(column, str) else column
-    return F.lower(col) == F.lit("world")
+    return col.isin(*_WORLD_SPELLINGS)
 
 
 def filter_fixed_window(
