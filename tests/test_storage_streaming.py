@@ -145,3 +145,22 @@ def test_streaming_line_ingest(spark, small_tables, scratch):
     assert rows_of(typed) == rows_of(feed.parse_report_lines(lines))
     quarantine = streams.read_quarantine(spark, work)
     assert rows_of(quarantine) == rows_of(quarantined_report_lines(lines))
+
+
+def test_line_ingest_resumes_without_skipping_or_repeating(spark, small_tables, scratch):
+    lines = report_lines(spark, small_tables)
+    staged = os.path.join(scratch, "staged")
+    lines.repartition(4, "file_name").write.parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    source = os.path.join(scratch, "feed")
+    os.makedirs(source)
+    work = os.path.join(scratch, "ingest")
+    half = len(parts) // 2
+    for name in parts[:half]:
+        os.link(os.path.join(staged, name), os.path.join(source, name))
+    streams.stream_line_ingest(spark, source, work)
+    for name in parts[half:]:
+        os.link(os.path.join(staged, name), os.path.join(source, name))
+    typed = streams.stream_line_ingest(spark, source, work)
+    assert rows_of(typed) == rows_of(feed.parse_report_lines(lines))
+    assert typed.count() == typed.select("line_id").distinct().count()
