@@ -177,3 +177,15 @@ def test_cases_job_reads_a_glob(spark, scratch):
         "total_cases",
     )
     assert got == Q1
+
+
+def test_crlf_feed_lines(spark, scratch):
+    path = os.path.join(scratch, "in", "crlf.csv")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "wb") as fh:
+        fh.write(FEED_TEXT.replace("\n", "\r\n").encode("utf-8"))
+    got = as_dict(jobs.cases_job(spark, path, os.path.join(scratch, "out")), "location", "total_cases")
+    assert got == Q1
+    numbered = scan_lines(spark, path).orderBy("line_no").collect()
+    assert [r["line_no"] for r in numbered] == list(range(1, 19))
+    assert numbered[1]["value"] == "2019-12-31,Alpha,27,1"
