@@ -14,6 +14,7 @@ each is a single pass over the lines with no shuffle until an aggregation.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ TYPED_COLUMNS = ("line_id", "file_name", "line_no", "date", "location", "new_cas
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "value")
 
 
-def classify_report_lines(lines: DataFrame) -> DataFrame:
+def classify_report_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Lines with ``is_header``, ``has_location``, ``location``, ``date``,
     ``new_cases`` and ``new_deaths`` (null where a rule breaks).
 
@@ -43,17 +44,19 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
     is computed once per line. The typed values leave through a one-row
     ``inline`` generator: a filter on them (parse, quarantine, break flags)
     is then evaluated on the computed values instead of being pushed down
-    and re-derived from the raw text for every condition.
+    and re-derived from the raw text for every condition (see
+    ``operators.compute``). Columns named in ``carry`` are kept as well.
     """
-    trimmed = lines.select(*LINE_COLUMNS, without_trailing_commas(F.col("value")).alias("_trim"))
+    keep = [*LINE_COLUMNS, *carry]
+    trimmed = lines.select(*keep, without_trailing_commas(F.col("value")).alias("_trim"))
     split = trimmed.select(
-        *LINE_COLUMNS,
+        *keep,
         F.split("_trim", ",", REPORT_FIELDS + 1).alias("_fields"),
         (F.col("_trim") == "").alias("_empty"),
     )
     n_fields = F.when(F.col("_empty"), F.lit(0)).otherwise(F.size("_fields"))
     picked = split.select(
-        *LINE_COLUMNS,
+        *keep,
         n_fields.alias("_n"),
         F.when(n_fields > 1, field(F.col("_fields"), 1)).alias("_f1"),
         F.when(n_fields > 2, field(F.col("_fields"), 2)).alias("_f2"),
@@ -64,7 +67,7 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
     # roll-over) runs only for the rest. Its pattern holds no comma, so
     # matching it at the start of the line is the same as matching field 0.
     fast = picked.select(
-        *LINE_COLUMNS,
+        *keep,
         "_n",
         "_f1",
         "_f2",
@@ -72,7 +75,7 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
         plain_date(F.substring_index("value", ",", 1)).alias("_plain_date"),
     )
     parts = fast.select(
-        *LINE_COLUMNS,
+        *keep,
         "_n",
         "_f1",
         "_plain_date",
@@ -82,7 +85,7 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
     )
     return with_computed(
         parts,
-        LINE_COLUMNS,
+        keep,
         {
             "is_header": F.col("value").contains(HEADER_MARKER),
             "has_location": F.col("_n") > 1,

@@ -17,11 +17,12 @@ written file read back.
 The quarantine goes to a sibling folder, ``<output>.quarantine`` by default,
 as Parquet. An output folder that equals or contains an input is refused.
 
-Plan: one scan of the lines with a staged parse; one aggregation keyed by
+Plan: one read of the lines with a staged parse; one aggregation keyed by
 location for counted lines (partial before the shuffle, so one row per
-location and task crosses the network) and by line id for breaking lines;
-its small result is written once, then split into the sorted file (one small
-task sorts the per-location rows) and the quarantine.
+location and task crosses the network), by line id for breaking lines and,
+for text input, by file split to count lines; its small result is written
+once, then split into the sorted file (one small task sorts the per-location
+rows) and the quarantine, whose lines are numbered from the split counts.
 """
 
 from __future__ import annotations
@@ -55,7 +56,14 @@ from epitally.plans.feed import (
     CLASSIFIED_POPULATION_LINES_CTE,
 )
 from epitally.sinks import check_output_path, read_tsv, write_sorted_tsv
-from epitally.sources import read_feed_lines, scan_lines, table_path
+from epitally.sources import (
+    number_lines,
+    read_feed_lines,
+    scan_lines,
+    scan_unnumbered_lines,
+    split_offsets,
+    table_path,
+)
 from epitally.workspace import materialize, work_path
 
 
@@ -63,35 +71,93 @@ def _quarantine_path(output_path: str, quarantine_path: str | None) -> str:
     return quarantine_path or f"{output_path.rstrip('/')}.quarantine"
 
 
+def classified_feed(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """Classified feed lines and whether their line numbers are still unknown.
+
+    An archived line table already numbers its lines. Text files are read
+    once without numbers; the jobs number only the lines they quarantine.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return classify_report_lines(read_feed_lines(spark, path)), False
+    raw = scan_unnumbered_lines(spark, path).withColumn("line_no", F.lit(None).cast("bigint"))
+    return classify_report_lines(raw, carry=("split_start",)), True
+
+
+def _entry(kind: int, **fields: Column) -> Column:
+    typed = {
+        "k_location": "string", "k_line": "bigint", "k_file": "string", "k_split": "bigint",
+        "measure": "bigint", "line_id": "bigint", "file_name": "string",
+        "split_start": "bigint", "value": "string", "line_no": "bigint",
+    }
+    cols = [F.lit(kind).alias("kind")]
+    for name, kind_type in typed.items():
+        cols.append(fields.get(name, F.lit(None)).cast(kind_type).alias(name))
+    return F.struct(*cols)
+
+
+COUNTED, QUARANTINED, SPLIT = 0, 1, 2
+
+
 def totals_and_quarantine(
-    classified: DataFrame, counted: Column, breaks: Column, measure: str, name: str
-) -> DataFrame:
-    """One pass over classified lines giving both per-location totals and the
-    quarantined lines, written once as a table in the checkpoint folder.
-
-    Counted lines are grouped by location (partially aggregated before the
-    shuffle); breaking lines are keyed by their own line id, so they come out
-    unchanged. ``quarantined`` tells the two kinds of rows apart. The result
-    holds one row per location plus one per bad line, so the feed itself is
-    read once.
+    classified: DataFrame,
+    counted: Column,
+    breaks: Column,
+    measure: str,
+    name: str,
+    number_later: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """(per-location totals, quarantined lines) from one pass over the lines.
+
+    Every line becomes at most two rows of one aggregation: a counted line
+    adds its measure to its location's key, a breaking line is keyed by its
+    own line id and comes out unchanged, and - when line numbers are still
+    unknown - every line also counts towards its file split. Partial
+    aggregation collapses the counted and split rows per task, so the shuffle
+    carries one row per location, one per split and one per bad line. The
+    result is written once to the checkpoint folder; the bad lines are then
+    numbered from the split counts. The feed itself is read once.
     """
-    bad = breaks
-    rows = classified.filter(bad | counted).select(
-        bad.alias("quarantined"),
-        F.when(bad, F.col("line_id")).alias("_key"),
-        F.when(~bad, F.col("location")).alias("location"),
-        F.when(~bad, F.col(measure)).alias("_measure"),
-        *[F.when(bad, F.col(c)).alias(c) for c in LINE_COLUMNS],
-    )
-    grouped = rows.groupBy("quarantined", "_key", "location").agg(
-        F.sum("_measure").alias(name), *[F.first(c).alias(c) for c in LINE_COLUMNS]
+    split_start = F.col("split_start") if number_later else F.lit(None)
+    main = F.when(
+        breaks,
+        _entry(
+            QUARANTINED, k_line=F.col("line_id"), line_id=F.col("line_id"),
+            file_name=F.col("file_name"), split_start=split_start,
+            value=F.col("value"), line_no=F.col("line_no"),
+        ),
+    ).when(counted, _entry(COUNTED, k_location=F.col("location"), measure=F.col(measure)))
+    entries = [main]
+    if number_later:
+        entries.append(
+            _entry(SPLIT, k_file=F.col("file_name"), k_split=split_start, line_id=F.col("line_id"))
+        )
+    rows = classified.select(F.inline(F.array_compact(F.array(*entries))))
+    grouped = rows.groupBy("kind", "k_location", "k_line", "k_file", "k_split").agg(
+        F.sum("measure").alias(name),
+        F.min("line_id").alias("line_id"),
+        F.count(F.lit(1)).alias("lines"),
+        *[F.first(c).alias(c) for c in ("file_name", "split_start", "value", "line_no")],
     )
-    return materialize(grouped.drop("_key"), "job-totals-and-quarantine")
+    both = materialize(grouped, "job-totals-and-quarantine")
+    totals = both.filter(F.col("kind") == COUNTED).select(F.col("k_location").alias("location"), name)
+    bad = both.filter(F.col("kind") == QUARANTINED)
+    if number_later:
+        splits = both.filter(F.col("kind") == SPLIT).select(
+            F.col("k_file").alias("file_name"),
+            F.col("k_split").alias("split_start"),
+            F.col("lines").alias("split_lines"),
+            F.col("line_id").alias("first_id"),
+        )
+        bad = number_lines(
+            bad.select("line_id", "file_name", "split_start", "value"), split_offsets(splits)
+        )
+    return totals, bad.select(*LINE_COLUMNS)
 
 
 def _publish(
     spark: SparkSession,
     classified: DataFrame,
+    number_later: bool,
     counted: Column,
     breaks: Column,
     measure: str,
@@ -103,17 +169,14 @@ def _publish(
     quarantine = _quarantine_path(output_path, quarantine_path)
     check_output_path(output_path, inputs)
     check_output_path(quarantine, inputs)
-    both = totals_and_quarantine(classified, counted & ~breaks, breaks, measure, name)
-    totals = both.filter(~F.col("quarantined")).select("location", name)
+    totals, bad = totals_and_quarantine(
+        classified, counted & ~breaks, breaks, measure, name, number_later
+    )
     write_sorted_tsv(totals, "location", name, output_path)
-    _write_quarantine(both, quarantine)
+    bad.write.mode("overwrite").parquet(quarantine)
     return read_tsv(spark, output_path, "location", name, "bigint")
 
 
-def _write_quarantine(both: DataFrame, path: str) -> None:
-    both.filter(F.col("quarantined")).select(*LINE_COLUMNS).write.mode("overwrite").parquet(path)
-
-
 def cases_job(
     spark: SparkSession,
     input_path: str,
@@ -127,7 +190,7 @@ def cases_job(
     letter case is dropped right after the header check, whatever its date or
     counts.
     """
-    classified = classify_report_lines(read_feed_lines(spark, input_path))
+    classified, number_later = classified_feed(spark, input_path)
     if include_world:
         breaks = breaks_measure("new_cases", WINDOW_START, WINDOW_END)
     else:
@@ -137,7 +200,7 @@ def cases_job(
         breaks = breaks_cases_without_world(WINDOW_START, WINDOW_END)
     counted = ~F.col("is_header") & date_between("date", WINDOW_START, WINDOW_END)
     return _publish(
-        spark, classified, counted, breaks, "new_cases", "total_cases",
+        spark, classified, number_later, counted, breaks, "new_cases", "total_cases",
         output_path, quarantine_path, (input_path,),
     )
 
@@ -153,11 +216,11 @@ def _range_job(
     quarantine_path: str | None,
 ) -> DataFrame:
     lo, hi = validate_range(start, end)
-    classified = classify_report_lines(read_feed_lines(spark, input_path))
+    classified, number_later = classified_feed(spark, input_path)
     breaks = breaks_measure(measure, lo, hi)
     counted = ~F.col("is_header") & date_between("date", lo, hi)
     return _publish(
-        spark, classified, counted, breaks, measure, name,
+        spark, classified, number_later, counted, breaks, measure, name,
         output_path, quarantine_path, (input_path,),
     )
 
@@ -220,17 +283,16 @@ def rates_job(
     lookup = checked_broadcast(
         latest_population_lines(population_line_parse(read_population_file(spark, population_path)))
     )
-    classified = classify_report_lines(read_feed_lines(spark, input_path))
+    classified, number_later = classified_feed(spark, input_path)
     breaks = breaks_rates()
-    both = totals_and_quarantine(
-        classified, ~F.col("is_header") & ~breaks, breaks, "new_cases", "_total"
+    totals, bad = totals_and_quarantine(
+        classified, ~F.col("is_header") & ~breaks, breaks, "new_cases", "_total", number_later
     )
-    totals = both.filter(~F.col("quarantined")).select("location", "_total")
     rates = totals.join(lookup, "location").select(
         "location", per_million("_total", "population").alias("cases_per_million")
     )
     write_sorted_tsv(rates, "location", "cases_per_million", output_path)
-    _write_quarantine(both, quarantine)
+    bad.write.mode("overwrite").parquet(quarantine)
     return read_tsv(spark, output_path, "location", "cases_per_million", "double")
 
 

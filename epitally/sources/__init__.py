@@ -5,7 +5,13 @@
 number, which the feed jobs and the population parser need.
 """
 
-from epitally.sources.lines import read_feed_lines, scan_lines
+from epitally.sources.lines import (
+    number_lines,
+    read_feed_lines,
+    scan_lines,
+    scan_unnumbered_lines,
+    split_offsets,
+)
 from epitally.sources.tables import (
     TABLE_NAMES,
     daily_reports,
@@ -20,6 +26,7 @@ from epitally.sources.tables import (
 __all__ = [
     "TABLE_NAMES",
     "daily_reports",
+    "number_lines",
     "population_lines",
     "populations",
     "range_requests",
@@ -27,5 +34,7 @@ __all__ = [
     "read_table",
     "report_lines",
     "scan_lines",
+    "scan_unnumbered_lines",
+    "split_offsets",
     "table_path",
 ]

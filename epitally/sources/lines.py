@@ -16,6 +16,9 @@ file into many tasks or packs several small files into one task:
 
 Only step 2 shuffles, and it shuffles one row per split, not per line. The
 files are read twice: once to count lines per split, once to number them.
+Jobs that need numbers only for a few lines (the quarantined ones) read the
+files once: they take the split counts from the same aggregation as their
+totals and number just those lines (see ``plans.jobs``).
 """
 
 from __future__ import annotations
@@ -29,38 +32,56 @@ from epitally.workspace import materialize
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "value")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files at ``path`` as (line_id, file_name, line_no, value).
+def scan_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files at ``path`` as (line_id, file_name, split_start, value).
 
-    ``line_id`` is unique within one scan. Files are read as UTF-8; lines end
-    at ``\\n``, ``\\r\\n`` or ``\\r``, which are not part of ``value``.
+    ``line_id`` increases along each task's lines and is unique within one
+    scan; with ``split_offsets`` it gives line numbers (``number_lines``).
+    Files are read as UTF-8; lines end at ``\\n``, ``\\r\\n`` or ``\\r``,
+    which are not part of ``value``.
     """
-    raw = (
+    return (
         spark.read.option("recursiveFileLookup", "true")
         .text(path)
         .select(
-            F.col("value"),
+            F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value"),
         )
     )
+
+
+def split_offsets(split_counts: DataFrame) -> DataFrame:
+    """Per (file_name, split_start): ``first_id`` and ``lines_before``, from a
+    table of ``split_lines`` and ``first_id`` per split."""
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    splits = materialize(
-        raw.groupBy("file_name", "split_start")
-        .agg(F.count(F.lit(1)).alias("split_lines"), F.min("line_id").alias("first_id"))
-        .withColumn("lines_before", F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)))
-        .select("file_name", "split_start", "first_id", "lines_before"),
-        "line-splits",
-    )
-    return raw.join(checked_broadcast(splits), ["file_name", "split_start"]).select(
-        "line_id",
+    return split_counts.select(
         "file_name",
-        (F.col("lines_before") + F.col("line_id") - F.col("first_id") + 1).alias("line_no"),
-        "value",
+        "split_start",
+        "first_id",
+        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
+    )
+
+
+def number_lines(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """``rows`` (with line_id, file_name, split_start) with their 1-based ``line_no``."""
+    numbered = rows.join(checked_broadcast(offsets), ["file_name", "split_start"])
+    return numbered.withColumn(
+        "line_no", F.col("lines_before") + F.col("line_id") - F.col("first_id") + 1
+    ).drop("split_start", "first_id", "lines_before")
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files at ``path`` as (line_id, file_name, line_no, value)."""
+    raw = scan_unnumbered_lines(spark, path)
+    counts = raw.groupBy("file_name", "split_start").agg(
+        F.count(F.lit(1)).alias("split_lines"), F.min("line_id").alias("first_id")
     )
+    offsets = materialize(split_offsets(counts), "line-splits")
+    return number_lines(raw, offsets).select(*LINE_COLUMNS)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:

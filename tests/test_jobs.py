@@ -189,3 +189,30 @@ def test_crlf_feed_lines(spark, scratch):
     numbered = scan_lines(spark, path).orderBy("line_no").collect()
     assert [r["line_no"] for r in numbered] == list(range(1, 19))
     assert numbered[1]["value"] == "2019-12-31,Alpha,27,1"
+
+
+def test_quarantine_numbers_are_exact_across_splits(spark, scratch):
+    lines = ["date,location,new_cases,new_deaths"]
+    bad = {}
+    for i in range(2, 6001):
+        if i % 997 == 0:
+            # A made-up unreadable count.
+            lines.append(f"2020-02-01,Loc{i % 5},x,0")
+            bad[i] = lines[-1]
+        else:
+            lines.append(f"2020-02-{1 + i % 28:02d},Loc{i % 5},1,0")
+    feed = _write(scratch, "in/big.csv", "\n".join(lines) + "\n")
+    _write(scratch, "in/small.csv", "date,location,new_cases,new_deaths\n2020-02-01,Loc9,x,0\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        out = os.path.join(scratch, "out")
+        got = as_dict(jobs.cases_job(spark, os.path.dirname(feed), out), "location", "total_cases")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sum(got.values()) == 5999 - len(bad)
+    quarantine = spark.read.parquet(out + ".quarantine").collect()
+    found = {(os.path.basename(r["file_name"]), r["line_no"]): r["value"] for r in quarantine}
+    expected = {("big.csv", n): v for n, v in bad.items()}
+    expected[("small.csv", 2)] = "2020-02-01,Loc9,x,0"
+    assert found == expected
