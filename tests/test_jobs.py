@@ -216,3 +216,16 @@ def test_quarantine_numbers_are_exact_across_splits(spark, scratch):
     expected = {("big.csv", n): v for n, v in bad.items()}
     expected[("small.csv", 2)] = "2020-02-01,Loc9,x,0"
     assert found == expected
+
+
+def test_quarantine_equals_flagged_lines(spark, small_tables, scratch):
+    from epitally.operators import report_line_check
+    from epitally.sources import report_lines
+
+    out = os.path.join(scratch, "cases")
+    jobs.cases_job(spark, os.path.join(small_tables, "report_lines.parquet"), out)
+    quarantine = spark.read.parquet(out + ".quarantine")
+    flagged = report_line_check(report_lines(spark, small_tables)).filter("breaks_cases")
+    assert sorted(quarantine.collect()) == sorted(
+        flagged.select("line_id", "file_name", "line_no", "value").collect()
+    )
