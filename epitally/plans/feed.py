@@ -26,6 +26,7 @@ from epitally.operators import (
 from epitally.sinks.tsv import check_output_path
 from epitally.sources import daily_reports, population_lines, populations, range_requests
 from epitally.sources import report_lines as _report_lines
+from epitally.sources.lines import spread_small_input
 from epitally.workspace import materialize, work_path
 
 
@@ -83,16 +84,20 @@ def read_request_totals(spark: SparkSession, output_path: str) -> DataFrame:
     )
 
 
+def _feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_small_input(_report_lines(spark, tables_dir))
+
+
 def run_parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_report_lines(_report_lines(spark, tables_dir))
+    return parse_report_lines(_feed_lines(spark, tables_dir))
 
 
 def run_report_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_line_check(_report_lines(spark, tables_dir))
+    return report_line_check(_feed_lines(spark, tables_dir))
 
 
 def run_feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_file_audit(_report_lines(spark, tables_dir))
+    return feed_file_audit(_feed_lines(spark, tables_dir))
 
 
 def run_population_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
