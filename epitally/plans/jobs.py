@@ -274,14 +274,22 @@ def rates_job(
     """Cases over all dates per million people from raw feed and population files.
 
     The population file is read once into a one-row-per-location lookup (the
-    last line wins), broadcast after its size is checked. Dates are not read.
+    last line wins), written to the checkpoint folder and broadcast after its
+    size is checked. Dates are not read.
     """
     quarantine = _quarantine_path(output_path, quarantine_path)
     inputs = (input_path, population_path)
     check_output_path(output_path, inputs)
     check_output_path(quarantine, inputs)
+    # The file is read once: the one-row-per-location lookup is written to the
+    # checkpoint folder, then checked and broadcast from there.
     lookup = checked_broadcast(
-        latest_population_lines(population_line_parse(read_population_file(spark, population_path)))
+        materialize(
+            latest_population_lines(
+                population_line_parse(read_population_file(spark, population_path))
+            ),
+            "population-lookup",
+        )
     )
     classified, number_later = classified_feed(spark, input_path)
     breaks = breaks_rates()
