@@ -7,9 +7,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-from epitally.operators import range_request_check, request_totals
-from epitally.plans import feed, reports, series
-from epitally.sources import daily_reports, range_requests
+from epitally.operators import range_request_check, report_line_check, request_totals
+from epitally.plans import reports, series
+from epitally.sources import daily_reports, range_requests, report_lines
 
 
 def _explain(df, mode: str) -> str:
@@ -52,7 +52,7 @@ def test_request_totals_use_equi_joins_only(spark, small_tables):
 
 
 def test_line_parse_stays_in_generated_code(spark, small_tables):
-    text = _plan(feed.run_report_line_check(spark, small_tables))
+    text = _plan(report_line_check(report_lines(spark, small_tables)))
     assert "WholeStageCodegen" in text or "*(" in text
     assert "Python" not in text
 
