@@ -105,7 +105,8 @@ def case_growth_rate(
     Fit points are the location's reported days in ``start..end`` whose
     cumulative cases since ``start`` are at least ``min_cases``; x is days since
     ``start`` and y the natural log of the cumulative count. Locations with
-    fewer than ``min_points`` points give no row.
+    fewer than ``min_points`` points give no row. The slope is
+    ``(n*Sxy - Sx*Sy) / (n*Sxx - Sx^2)`` with the sums taken exactly.
     """
     upto = Window.partitionBy("location").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -116,15 +117,30 @@ def case_growth_rate(
         .filter(F.col("cum") >= min_cases)
         .select(
             "location",
-            F.datediff(F.col("date"), F.lit(as_date(start))).cast("double").alias("x"),
-            F.log(F.col("cum").cast("double")).alias("y"),
+            F.datediff(F.col("date"), F.lit(as_date(start))).cast("decimal(9,0)").alias("x"),
+            F.log(F.col("cum").cast("double")).cast("decimal(24,18)").alias("y"),
         )
     )
-    fit = (
+    # Sums of decimals are exact, so they do not depend on the order in which
+    # partial sums are merged: the fit is the same on every run and any
+    # partitioning. Only the closing formula runs in doubles.
+    sums = (
         points.groupBy("location")
-        .agg(F.count(F.lit(1)).cast("int").alias("points"), F.regr_slope("y", "x").alias("growth_rate"))
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("points"),
+            F.sum("x").cast("double").alias("sx"),
+            F.sum(F.col("x") * F.col("x")).cast("double").alias("sxx"),
+            F.sum("y").cast("double").alias("sy"),
+            F.sum(F.col("x") * F.col("y")).cast("double").alias("sxy"),
+        )
         .filter(F.col("points") >= min_points)
     )
+    n = F.col("points").cast("double")
+    spread = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(
+        spread != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / spread
+    )
+    fit = sums.select("location", "points", slope.alias("growth_rate"))
     return fit.withColumn(
         "doubling_days",
         F.when(F.col("growth_rate") > 0, F.lit(math.log(2.0)) / F.col("growth_rate")),

@@ -101,3 +101,14 @@ def test_delay_quantiles_within_rank_tolerance(spark, duck, small_tables):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == pytest.approx(got[loc][col], abs=1e-9)]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_growth_rate_is_identical_across_partitionings(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    daily = daily_reports(spark, small_tables)
+    one = case_growth_rate(daily_series(daily.repartition(1)))
+    many = case_growth_rate(daily_series(daily.repartition(9, F.rand(seed=11))))
+    got_one = {r["location"]: (r["points"], r["growth_rate"]) for r in one.collect()}
+    got_many = {r["location"]: (r["points"], r["growth_rate"]) for r in many.collect()}
+    assert got_one == got_many
