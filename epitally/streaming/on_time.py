@@ -27,7 +27,7 @@ from epitally.operators import dated_rows, late_flag
 WATERMARK_MARGIN_DAYS = 1
 
 
-def _on_time_sums(rows: DataFrame) -> list:
+def _on_time_sums() -> list:
     return [
         F.sum("new_cases").alias("cases"),
         F.sum("new_deaths").alias("deaths"),
@@ -45,7 +45,7 @@ def on_time_series_stream(
         rows.withColumn("day", F.col("date").cast("timestamp"))
         .withWatermark("day", delay)
         .groupBy("location", "day")
-        .agg(*_on_time_sums(rows))
+        .agg(*_on_time_sums())
         .select("location", F.to_date("day").alias("date"), "cases", "deaths", "on_time_reports")
     )
 
@@ -75,7 +75,7 @@ def final_on_time_series(
         tail = tail.filter(F.col("date") > F.lit(last_closed))
     open_days = (
         tail.groupBy("location", "date")
-        .agg(*_on_time_sums(tail))
+        .agg(*_on_time_sums())
         .join(closed.select("location", "date"), ["location", "date"], "left_anti")
     )
     on_time = closed.select(*open_days.columns).unionByName(open_days)
