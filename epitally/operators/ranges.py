@@ -164,6 +164,11 @@ def request_totals(checked: DataFrame, daily: DataFrame) -> DataFrame:
     running = running_totals(daily)
     bounds = running.agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
     first_day, last_day = bounds.select("first_day").scalar(), bounds.select("last_day").scalar()
+    # Each request expands to one row per location, so the requests are hash
+    # partitioned to the session's shuffle width: given explicitly, adaptive
+    # execution keeps it, and a small request table does not produce all of
+    # its answers in one task.
+    width = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     accepted = checked.filter(F.col("accepted")).filter(
         (F.col("end_date") >= first_day) & (F.col("start_date") <= last_day)
     ).select(
@@ -171,7 +176,7 @@ def request_totals(checked: DataFrame, daily: DataFrame) -> DataFrame:
         "measure",
         F.least(F.col("end_date"), last_day).alias("hi_day"),
         F.date_sub(F.col("start_date"), 1).alias("lo_day"),
-    )
+    ).repartition(width, "request_id")
     run_cols = [c for c in running.columns if c.startswith("run_")]
     hi = checked_broadcast(running.select(
         "location", F.col("date").alias("hi_day"), *[F.col(c).alias(f"hi_{c}") for c in run_cols]
