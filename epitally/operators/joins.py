@@ -17,23 +17,37 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound_by: DataFrame | None = None
+) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
-    Call it on small or materialised inputs: the check runs ``df`` up to
-    ``max_rows + 1`` rows.
+    The rows counted are those of ``bound_by`` when given - a table with at
+    least as many rows as ``df``, such as the registry a one-row-per-location
+    lookup is built from, which is cheaper to count than the lookup itself.
+    Otherwise call it on small or materialised inputs: the check runs ``df``
+    up to ``max_rows + 1`` rows.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    counted = df if bound_by is None else bound_by
+    if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
-def join_population(totals: DataFrame, populations: DataFrame) -> DataFrame:
-    """Inner join on the exact location text; unmatched locations are dropped."""
-    return totals.join(checked_broadcast(populations), "location", "inner")
+def join_population(
+    totals: DataFrame, populations: DataFrame, bound_by: DataFrame | None = None
+) -> DataFrame:
+    """Inner join on the exact location text; unmatched locations are dropped.
+
+    ``bound_by`` is an optional table with at least as many rows as
+    ``populations`` to count for the broadcast check (see ``checked_broadcast``).
+    """
+    return totals.join(checked_broadcast(populations, bound_by=bound_by), "location", "inner")
 
 
-def missing_population(totals: DataFrame, populations: DataFrame) -> DataFrame:
+def missing_population(
+    totals: DataFrame, populations: DataFrame, bound_by: DataFrame | None = None
+) -> DataFrame:
     """The totals ``join_population`` drops: locations with no population."""
     keys = populations.select("location")
-    return totals.join(checked_broadcast(keys), "location", "left_anti")
+    return totals.join(checked_broadcast(keys, bound_by=bound_by), "location", "left_anti")

@@ -60,7 +60,7 @@ def cases_in_range(
 
 def _rate(daily: DataFrame, regs: DataFrame, measure: str, name: str) -> DataFrame:
     totals = sum_by_location(daily, measure, "_total")
-    joined = join_population(totals, latest_populations(regs))
+    joined = join_population(totals, latest_populations(regs), bound_by=regs)
     return joined.select("location", per_million("_total", "population").alias(name))
 
 
@@ -77,7 +77,7 @@ def deaths_per_million(daily: DataFrame, regs: DataFrame) -> DataFrame:
 def cases_per_million_in_window(daily: DataFrame, regs: DataFrame) -> DataFrame:
     """Cases per million counting only the covered period, with total and population."""
     totals = total_cases_by_location(daily)
-    joined = join_population(totals, latest_populations(regs))
+    joined = join_population(totals, latest_populations(regs), bound_by=regs)
     return joined.select(
         "location",
         "total_cases",
@@ -98,7 +98,7 @@ def deaths_per_case(daily: DataFrame) -> DataFrame:
 def missing_population(daily: DataFrame, regs: DataFrame) -> DataFrame:
     """Locations the rate query drops for want of an exactly matching population."""
     totals = sum_by_location(daily, "new_cases", "total_cases")
-    return _without_population(totals, latest_populations(regs))
+    return _without_population(totals, latest_populations(regs), bound_by=regs)
 
 
 def unreported_populations(daily: DataFrame, regs: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def unreported_populations(daily: DataFrame, regs: DataFrame) -> DataFrame:
 
 def cases_by_continent(daily: DataFrame, regs: DataFrame) -> DataFrame:
     """Covered-period cases per registry continent; unmatched locations are left out."""
-    joined = join_population(total_cases_by_location(daily), latest_populations(regs))
+    joined = join_population(total_cases_by_location(daily), latest_populations(regs), bound_by=regs)
     return joined.groupBy("continent").agg(
         F.sum("total_cases").alias("total_cases"),
         F.count(F.lit(1)).alias("locations"),
@@ -139,7 +139,9 @@ def location_summary(daily: DataFrame, regs: DataFrame) -> DataFrame:
             F.sum("new_cases").alias("all_cases"),
         )
     )
-    pops = checked_broadcast(latest_populations(regs).select("location", "population"))
+    pops = checked_broadcast(
+        latest_populations(regs).select("location", "population"), bound_by=regs
+    )
     return totals.join(pops, "location", "left").select(
         "location",
         "window_cases",
