@@ -124,7 +124,9 @@ def case_variants(daily: DataFrame) -> DataFrame:
 def population_name_mismatches(daily: DataFrame, regs: DataFrame) -> DataFrame:
     """Feed locations without a population whose canonical name matches a registry name."""
     latest = latest_populations(regs)
-    missing = _without_population(sum_by_location(daily, "new_cases", "total_cases"), latest)
+    missing = _without_population(
+        sum_by_location(daily, "new_cases", "total_cases"), latest, bound_by=regs
+    )
     missing = missing.select(
         "location", "total_cases", canonical_location("location").alias("canonical")
     )
@@ -134,7 +136,7 @@ def population_name_mismatches(daily: DataFrame, regs: DataFrame) -> DataFrame:
         canonical_location("location").alias("canonical"),
     )
     return (
-        missing.join(checked_broadcast(registry), "canonical")
+        missing.join(checked_broadcast(registry, bound_by=regs), "canonical")
         .filter(F.col("location") != F.col("registry_location"))
         .select("location", "registry_location", "total_cases", "population")
     )
