@@ -229,3 +229,15 @@ def test_quarantine_equals_flagged_lines(spark, small_tables, scratch):
     assert sorted(quarantine.collect()) == sorted(
         flagged.select("line_id", "file_name", "line_no", "value").collect()
     )
+
+
+def test_command_line_rates_job(spark, scratch):
+    from epitally.__main__ import main
+
+    feed = _write(scratch, "in/cases.csv", FEED_TEXT)
+    pops = _write(scratch, "pop/populations.csv", POPULATION_TEXT)
+    out = os.path.join(scratch, "rates")
+    assert main(["rates-job", feed, pops, out, "--quarantine", os.path.join(scratch, "bad")]) == 0
+    assert "Vatican" not in "".join(_output_lines(out))
+    assert "Beta d'Or (North)\t8652.65760197775" in _output_lines(out)
+    assert os.path.isdir(os.path.join(scratch, "bad"))
