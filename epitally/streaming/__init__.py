@@ -13,7 +13,7 @@ the checkpointed offsets and state this gives exactly-once results across
 restarts.
 """
 
-from epitally.streaming.ingest import ingest_line_stream, read_ingested
+from epitally.streaming.ingest import ingest_line_stream, read_ingested, text_feed_stream
 from epitally.streaming.on_time import final_on_time_series, on_time_series_stream
 from epitally.streaming.publish import latest_rows, publish_batches, read_published
 from epitally.streaming.totals import location_totals_updates, world_check_updates
@@ -27,5 +27,6 @@ __all__ = [
     "publish_batches",
     "read_ingested",
     "read_published",
+    "text_feed_stream",
     "world_check_updates",
 ]

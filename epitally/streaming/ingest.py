@@ -52,6 +52,36 @@ def ingest_line_stream(
     return w.start()
 
 
+def text_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """A stream of feed lines (line_id, file_name, line_no, value) from text files
+    arriving whole in ``folder``.
+
+    Each file is read as one value and split into lines at ``\\r\\n``,
+    ``\\r`` or ``\\n`` (a final line end starts no extra line; an empty
+    file has no lines), numbered from 1. ``line_id`` is a 64-bit hash of file
+    name and line number, so a replayed batch gets the same ids. Suited to
+    delivery files that fit in one task's memory; larger archives are better
+    streamed as line tables.
+    """
+    files = (
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .text(folder, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("_text"))
+        .filter(F.col("_text") != "")
+    )
+    body = F.regexp_replace("_text", "(\r\n|\r|\n)\\z", "")
+    lines = files.select(
+        "file_name", F.posexplode(F.split(body, "\r\n|\r|\n")).alias("_pos", "value")
+    )
+    line_no = (F.col("_pos") + 1).cast("bigint")
+    return lines.select(
+        F.xxhash64("file_name", line_no).alias("line_id"),
+        "file_name",
+        line_no.alias("line_no"),
+        "value",
+    )
+
+
 def read_ingested(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
     """The rows written so far to a typed or quarantine table."""
     return spark.read.parquet(path).select(*columns)

@@ -164,3 +164,35 @@ def test_line_ingest_resumes_without_skipping_or_repeating(spark, small_tables,
     typed = streams.stream_line_ingest(spark, source, work)
     assert rows_of(typed) == rows_of(feed.parse_report_lines(lines))
     assert typed.count() == typed.select("line_id").distinct().count()
+
+
+def test_text_feed_files_stream_into_the_typed_table(spark, scratch):
+    from epitally.sources import scan_lines
+    from epitally.streaming import ingest_line_stream, text_feed_stream
+    from tests.fixtures import FEED_TEXT
+
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    # Made-up delivery files: one with CRLF line ends and a bad line, one empty.
+    files = {
+        "a.csv": FEED_TEXT,
+        "b.csv": FEED_TEXT.replace("\n", "\r\n") + "2020-02-01,Alpha,x,1\r\n\r\n",
+        "c.csv": "",
+    }
+    work = os.path.join(scratch, "work")
+    for i, (name, text) in enumerate(files.items()):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        if i == 0:
+            ingest_line_stream(
+                text_feed_stream(spark, folder), f"{work}/typed", f"{work}/q", f"{work}/ckpt"
+            ).awaitTermination()
+    ingest_line_stream(
+        text_feed_stream(spark, folder), f"{work}/typed", f"{work}/q", f"{work}/ckpt"
+    ).awaitTermination()
+    lines = scan_lines(spark, folder)
+    cols = ["file_name", "line_no", "date", "location", "new_cases", "new_deaths"]
+    typed = spark.read.parquet(f"{work}/typed").select(*cols)
+    assert rows_of(typed) == rows_of(feed.parse_report_lines(lines).select(*cols))
+    bad = spark.read.parquet(f"{work}/q").select("file_name", "line_no", "value")
+    assert rows_of(bad) == rows_of(quarantined_report_lines(lines).select("file_name", "line_no", "value"))
