@@ -10,7 +10,8 @@ sets reaches the threshold; documents connected through links form one group.
 2. Equal sets are linked by digest; only the first document of each goes on.
 3. In each band bucket, documents are first compared with one hub instead of
    with each other. That joins large groups of copies by few comparisons.
-   Only what then still lies in different groups is compared pair by pair.
+   Only what then still lies in different groups is compared pair by pair,
+   on the sketches and on odd sketches of the full sets.
 4. Pairs whose sketches are near enough are decided on the full shingle sets.
 
 With the default 45 bands of 6 samples, a pair at similarity 0.8 shares no
@@ -34,6 +35,8 @@ from epitally.workspace import materialize
 
 SKETCH_LONGS = 8
 SKETCH_BITS = 64 * SKETCH_LONGS
+#: Size of the odd sketch of a full shingle set.
+PARITY_LONGS = 16
 #: Shingles that are hashed at once; bounds memory on long documents.
 _SLICE = 4096
 
@@ -85,13 +88,17 @@ def _min_hashes(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -
     return low
 
 
-def _odd_sketch(samples: np.ndarray) -> np.ndarray:
-    numbered = samples.astype(np.uint64) | (np.arange(len(samples), dtype=np.uint64) << np.uint64(32))
-    bits = (mixed(numbered) & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    odd = (np.bincount(bits, minlength=SKETCH_BITS) & 1).astype(np.uint8)
+def _odd_bits(values: np.ndarray, longs: int) -> np.ndarray:
+    """A bitmap in which every one of ``values`` flips the bit that its hash names."""
+    bits = (mixed(values) & np.uint64(64 * longs - 1)).astype(np.int64)
+    odd = (np.bincount(bits, minlength=64 * longs) & 1).astype(np.uint8)
     return np.packbits(odd).view(np.int64)
 
 
+def _odd_sketch(samples: np.ndarray) -> np.ndarray:
+    return _odd_bits(samples.astype(np.uint64) | (np.arange(len(samples), dtype=np.uint64) << np.uint64(32)), SKETCH_LONGS)
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, values)]).astype(np.int32)
     flat = np.concatenate(values) if values else np.zeros(0)
@@ -141,16 +148,20 @@ def _signatures(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 1):
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), shingle_words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], names=["doc_id", "shingles"])
+            sets = list(shingle_sets(batch.column(1), shingle_words))
+            parities = [_odd_bits(s, PARITY_LONGS) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), _lists([s.view(np.int64) for s in sets]), _lists(parities)],
+                names=["doc_id", "shingles", "parity"],
+            )
 
-    return docs.select("doc_id", "text").mapInArrow(fill, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(fill, "doc_id long, shingles array<long>, parity array<long>")
 
 
-def _sketch_distance(a: str, b: str) -> Column:
+def _distance(a: str, b: str, longs: int) -> Column:
+    """Bits in which two bitmaps differ."""
     return reduce(
-        lambda x, y: x + y,
-        [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_LONGS)],
+        lambda x, y: x + y, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(longs)]
     )
 
 
@@ -186,10 +197,18 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule | None = None) -> D
 
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id"), *digest), ["doc_id", *digest], "left_semi")
     in_bands = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared_bands = in_bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    members = materialize(
-        in_bands.join(shared_bands.where("hub < last").select("band", "hub"), "band"), "band-members"
+    shared_bands = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(in_bands.join(shared_bands, "band"), "band-members")
+    # The text that others were copied from meets more of them than they meet
+    # each other, so the best-connected document of a bucket is its hub.
+    reach = members.groupBy("doc_id").agg(F.sum("size").alias("reach"))
+    hubs = (
+        members.join(reach, "doc_id")
+        .groupBy("band")
+        .agg(F.max(F.struct("reach", F.negative("doc_id").alias("id"))).alias("hub"))
+        .select("band", F.struct("hub.reach", F.negative("hub.id").alias("id")).alias("hub"))
     )
+    members = materialize(members.select("band", "doc_id").join(hubs, "band"), "hub-members")
     involved = materialize(members.select("doc_id").distinct(), "involved")
     sketches = materialize(firsts.select("doc_id", "sketch").join(involved, "doc_id", "left_semi"), "sketches")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -200,12 +219,17 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule | None = None) -> D
     def near(pairs: DataFrame) -> DataFrame:
         a = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))
         b = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"))
-        close = _sketch_distance("sketch_a", "sketch_b") <= rule.sketch_limit
+        close = _distance("sketch_a", "sketch_b", SKETCH_LONGS) <= rule.sketch_limit
         return pairs.join(a, "a").join(b, "b").where(close).select("a", "b")
 
-    # Every document with the first hub it meets, then with the hub of each
-    # bucket that still holds several groups.
-    first_hubs = members.where("doc_id <> hub").groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("b"))
+    # Every document with the best-connected hub it meets, then with the hubs
+    # of those buckets that still hold several groups.
+    first_hubs = (
+        members.where("doc_id <> hub.id")
+        .groupBy(F.col("doc_id").alias("a"))
+        .agg(F.max("hub").alias("hub"))
+        .select("a", F.col("hub.id").alias("b"))
+    )
     links = materialize(_confirmed(near(first_hubs), sets, rule.percent), "hub-links")
     groups = components(links)
 
@@ -214,31 +238,36 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule | None = None) -> D
             "component", F.coalesce("component", "doc_id")
         )
 
-    scattered = grouped(members.select("band", "doc_id")).withColumn("rank", F.xxhash64("band", "doc_id"))
-    split = scattered.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min("rank").alias("rank")
-    )
-    open_members = materialize(
-        scattered.withColumnRenamed("rank", "own_rank").join(split.where("low < high").select("band", "rank"), "band"),
-        "open-members",
-    )
-    hubs = open_members.where("own_rank = rank").select("band", F.col("doc_id").alias("b"), F.col("component").alias("c"))
+    def unfinished(rows: DataFrame) -> DataFrame:
+        """``rows`` of buckets that hold more than one group."""
+        split = rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return rows.join(split.where("low < high").select("band"), "band", "left_semi")
+
+    open_members = materialize(unfinished(grouped(members.select("band", "doc_id", "hub.id"))), "open-members")
+    of_hub = open_members.where("doc_id = id").select("band", F.col("component").alias("hub_component"))
     second_hubs = (
-        open_members.join(hubs, "band").where("component <> c").select(F.col("doc_id").alias("a"), "b").distinct()
+        open_members.join(of_hub, "band")
+        .where("component <> hub_component")
+        .select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+        .distinct()
     )
     links = materialize(links.unionByName(_confirmed(near(second_hubs), sets, rule.percent)), "hub-links")
     groups = components(links)
 
     # What is still apart within a bucket is compared pair by pair on sketches.
-    rest = grouped(open_members.select("band", "doc_id")).join(sketches, "doc_id")
-    still = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = materialize(rest.join(still.where("low < high").select("band"), "band", "left_semi"), "apart")
-    one = rest.select("band", F.col("doc_id").alias("a"), F.col("component").alias("c"), F.col("sketch").alias("sketch_a"))
-    two = rest.select("band", F.col("doc_id").alias("b"), F.col("component").alias("d"), F.col("sketch").alias("sketch_b"))
+    rest = unfinished(grouped(open_members.select("band", "doc_id"))).join(sketches, "doc_id")
+    rest = materialize(rest.join(sets.select("doc_id", "parity", F.size("shingles").alias("n")), "doc_id"), "apart")
+    one = rest.select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "sketch", "parity", "n")])
+    two = rest.select("band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "sketch", "parity", "n")])
+    # Odd bits of the full sets never exceed the number of shingles that differ.
+    may_link = _distance("parity_a", "parity_b", PARITY_LONGS) * (100 + rule.percent) <= (
+        F.col("n_a") + F.col("n_b")
+    ) * (100 - rule.percent)
     apart = (
         one.join(two, "band")
-        .where((F.col("c") < F.col("d")) & (_sketch_distance("sketch_a", "sketch_b") <= rule.sketch_limit))
-        .select("a", "b")
+        .where((F.col("component_a") < F.col("component_b")) & may_link)
+        .where(_distance("sketch_a", "sketch_b", SKETCH_LONGS) <= rule.sketch_limit)
+        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
     links = links.unionByName(_confirmed(apart, sets, rule.percent))

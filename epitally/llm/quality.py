@@ -156,24 +156,27 @@ def _odds(share: Column) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
-def judge_documents(docs: DataFrame, classifier: TextClassifier, host: Column, path: Column) -> DataFrame:
-    """Judge every row of ``docs`` by its text and by where it comes from.
-
-    Returns ``document`` (the row as it came), ``text_log_odds``, ``host_share``
-    and ``path_share`` (estimated shares of bad documents), ``probability`` (of
-    being bad) and ``rejected``. A null text is judged as an empty one. Rows
-    without a host share one, as do those without a path.
-    """
+def text_log_odds(text: Column, classifier: TextClassifier) -> Column:
+    """Log odds that each text is bad; a null text is an empty one."""
 
     @F.arrow_udf("double")
-    def log_odds(texts: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], names=["text"])
         return pa.array(np.concatenate([np.zeros(0), *[classifier.log_odds(b.column(0)) for b in in_parts([batch], 0)]]))
 
+    return judge(F.coalesce(text, F.lit("")))
+
+
+def judge_documents(docs: DataFrame, log_odds: Column, host: Column, path: Column) -> DataFrame:
+    """Judge every row of ``docs`` by its text's ``log_odds`` and by where it comes from.
+
+    Returns ``document`` (the row as it came), ``text_log_odds``, ``host_share``
+    and ``path_share`` (estimated shares of bad documents), ``probability`` (of
+    being bad) and ``rejected``. Rows without a host share one, as do those
+    without a path.
+    """
     known = materialize(
-        docs.select(F.struct("*").alias("document"), host.alias("host"), path.alias("path")).withColumn(
-            "text_log_odds", log_odds(F.coalesce("document.text", F.lit("")))
-        ),
+        docs.select(F.struct("*").alias("document"), log_odds.alias("text_log_odds"), host.alias("host"), path.alias("path")),
         "judged-texts",
     )
     probability = 1 / (1 + F.exp(-F.col("text_log_odds")))

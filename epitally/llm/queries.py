@@ -17,7 +17,7 @@ from epitally.llm.hash_ring import deal_to_shards
 from epitally.llm.lattice_model import score_texts
 from epitally.llm.near_duplicates import NearDuplicateRule, near_duplicates
 from epitally.llm.nearest_vectors import highest_inner_products
-from epitally.llm.quality import judge_documents, train_on_labels
+from epitally.llm.quality import judge_documents, text_log_odds, train_on_labels
 from epitally.llm.repeated_passages import remove_repeated_passages
 from epitally.llm.secret_ledger import RULES, scan_documents
 
@@ -40,9 +40,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's judgement: its own evidence, its source's record, and whether it is rejected."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
+    docs = _table(spark, tables_dir, "documents")
     classifier = train_on_labels(docs, _table(spark, tables_dir, "labels"))
-    return judge_documents(docs, classifier, F.col("source"), F.col("lang")).select(
+    scored = docs.select("doc_id", "source", "lang", text_log_odds(F.col("text"), classifier).alias("log_odds"))
+    return judge_documents(scored, F.col("log_odds"), F.col("source"), F.col("lang")).select(
         "document.doc_id", "text_log_odds", "host_share", "path_share", "probability", "rejected"
     )
 
