@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from epitally.llm.byte_pairs import decode_tokens, encode_texts
 from epitally.llm.decontamination import find_benchmark_items
 from epitally.llm.near_duplicates import near_duplicates
-from epitally.llm.quality import judge_documents, train_on_labels
+from epitally.llm.quality import judge_documents, text_log_odds, train_on_labels
 from epitally.llm.queries import vocabulary_file
 from epitally.llm.secret_ledger import masked, scan_documents
 from epitally.workspace import materialize
@@ -31,7 +31,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the classifier and the source's record do not reject."""
     classifier = train_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    judged = judge_documents(docs, classifier, F.col("source"), F.col("lang"))
+    judged = judge_documents(docs, text_log_odds(F.col("text"), classifier), F.col("source"), F.col("lang"))
     return judged.where(~F.col("rejected")).select("document.*")
 
 
