@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 _HEAD = r"^([0-9]+)-([0-9]+)-([0-9]+)"
 _HEAD_RE = re.compile(_HEAD)
 
-# Rolled-over dates must stay inside the calendar Spark supports; parts that
-# would leave years 1..9999 are treated as unparseable.
+# Dates that would leave the calendar's years 1 to 9999 are unparseable.
 _MAX_YEAR = 9999
 
 
@@ -57,22 +56,14 @@ def rolled_date(parts: Column | str) -> Column:
     """Date of a ``date_parts`` struct, rolling months and days over the calendar."""
     p = F.col(parts) if isinstance(parts, str) else parts
     year, month, day = p["y"], p["m"], p["d"]
-    # Whole years the month part moves, and the day offset, must keep the
-    # result inside 1..9999.
-    years_moved = F.floor((month - 1) / 12)
-    in_calendar = (
-        year.isNotNull()
-        & month.isNotNull()
-        & day.isNotNull()
-        & (year >= 1)
-        & (year + years_moved <= _MAX_YEAR - 1)
-        & (year + years_moved >= 1)
-        & (year + years_moved + day / 365.0 <= _MAX_YEAR - 1)
+    # A month part moves whole years first, then the day part moves days.
+    year_reached = year + F.floor((month - 1) / 12)
+    first_of_month = F.when(
+        (year >= 1) & year_reached.between(1, _MAX_YEAR),
+        F.add_months(F.make_date(year.cast("int"), F.lit(1), F.lit(1)), (month - 1).cast("int")),
     )
-    first_of_month = F.add_months(
-        F.make_date(year.cast("int"), F.lit(1), F.lit(1)), (month - 1).cast("int")
-    )
-    return F.when(p.isNotNull() & in_calendar, F.date_add(first_of_month, (day - 1).cast("int")))
+    days_left = F.datediff(F.lit(_dt.date.max), first_of_month)
+    return F.when(day - 1 <= days_left, F.date_add(first_of_month, (day - 1).cast("int")))
 
 
 def plain_date(text: Column | str) -> Column:
@@ -82,7 +73,8 @@ def plain_date(text: Column | str) -> Column:
     expressions of the full rule are needed only where it is null.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(col, "yyyy-M-d")
+    # A signed year is a date to Spark, but not to the rule.
+    return F.when(F.substring(col, 1, 1).between("0", "9"), F.try_to_date(col, "yyyy-M-d"))
 
 
 def lenient_date(text: Column | str) -> Column:
@@ -100,11 +92,10 @@ def parse_lenient_date(text: str | None) -> _dt.date | None:
     year, month, day = (int(g) for g in m.groups())
     if max(year, month, day) >= 10**18:
         return None
-    years_moved = (month - 1) // 12
-    if year < 1 or not 1 <= year + years_moved <= _MAX_YEAR - 1:
-        return None
-    if year + years_moved + day / 365.0 > _MAX_YEAR - 1:
+    years_moved, month_index = divmod(month - 1, 12)
+    if year < 1 or not 1 <= year + years_moved <= _MAX_YEAR:
         return None
-    month_index = month - 1 - 12 * years_moved
     first = _dt.date(year + years_moved, month_index + 1, 1)
+    if day - 1 > (_dt.date.max - first).days:
+        return None
     return first + _dt.timedelta(days=day - 1)
