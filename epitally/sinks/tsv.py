@@ -12,35 +12,34 @@ never the report rows.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LINE = r"^(.*)\t([^\t]*)$"
+#: Any character but the tab may stand in a value, also those that end lines elsewhere.
+LINE_PATTERN = r"(?s)\A(.*)\t([^\t]*)\z"
 
 
-def _plain(path: str) -> str:
-    for scheme in ("file://", "file:"):
-        if path.startswith(scheme):
-            path = path[len(scheme):]
-            break
-    return os.path.normpath(os.path.abspath(path)) if "://" not in path else path.rstrip("/")
+def _places(spark: SparkSession, path: str) -> list[str]:
+    """``path`` and all that its wild cards match, written out with their file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in files.globStatus(hadoop_path) or ()]
+    return [files.makeQualified(p).toString().rstrip("/") for p in (hadoop_path, *found)]
 
 
-def check_output_path(output: str, inputs: Iterable[str] = ()) -> None:
-    """Refuse an output folder that equals or contains one of ``inputs``.
+def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str] = ()) -> None:
+    """Refuse an output folder that equals, contains or lies in one of ``inputs``.
 
-    Replacing such a folder would delete the input before it is read.
+    Replacing such a folder would delete the input before it is read, or the
+    next run would read the result as input.
     """
-    out = _plain(output)
+    out = _places(spark, output)[0]
     for src in inputs:
-        if src is None:
-            continue
-        inp = _plain(str(src))
-        if inp == out or inp.startswith(out.rstrip("/") + "/"):
-            raise ValueError(f"output path {output!r} would replace input {src!r}")
+        for place in _places(spark, str(src)) if src is not None else ():
+            if f"{place}/".startswith(f"{out}/") or f"{out}/".startswith(f"{place}/"):
+                raise ValueError(f"output path {output!r} and input {src!r} overlap at {place}")
 
 
 def write_sorted_tsv(
@@ -51,7 +50,7 @@ def write_sorted_tsv(
     The folder at ``path`` is replaced. A null value is written as an empty
     field.
     """
-    check_output_path(path, inputs)
+    check_output_path(df.sparkSession, path, inputs)
     line = F.concat(F.col(key), F.lit("\t"), F.coalesce(F.col(value).cast("string"), F.lit("")))
     (
         df.select(F.col(key).alias("_key"), line.alias("value"))
@@ -68,8 +67,8 @@ def read_tsv(
 ) -> DataFrame:
     """Read ``key<TAB>value`` lines back as typed columns."""
     lines = spark.read.text(path)
-    raw = F.regexp_extract("value", _LINE, 2)
+    raw = F.regexp_extract("value", LINE_PATTERN, 2)
     return lines.select(
-        F.regexp_extract("value", _LINE, 1).alias(key),
+        F.regexp_extract("value", LINE_PATTERN, 1).alias(key),
         F.when(raw == "", F.lit(None)).otherwise(raw.cast(value_type)).alias(value),
     )
