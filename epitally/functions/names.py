@@ -1,7 +1,7 @@
 """Canonical location names for finding spelling variants.
 
 The canonical form is the text in Unicode NFC, with surrounding white space
-removed, in lower case. Spark has no Unicode normalisation built-in, so this is
+(of any Unicode kind) removed, in lower case. Spark has no Unicode normalisation built-in, so this is
 a vectorised pandas UDF. Callers apply it to distinct location texts (a few
 hundred values), never to every report row.
 """
@@ -21,16 +21,12 @@ from pyspark.sql.types import StringType
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# White space removed around a name: space, tab, line feed, carriage return,
-# form feed and vertical tab.
-WHITE_SPACE = " \t\n\r\f\v"
-
 
 def canonical_text(text: str | None) -> str | None:
     """Canonical form of one name: NFC, stripped, lower case."""
     if text is None:
         return None
-    return unicodedata.normalize("NFC", text).strip(WHITE_SPACE).lower()
+    return unicodedata.normalize("NFC", text).strip().lower()
 
 
 @F.pandas_udf(StringType())

@@ -20,15 +20,13 @@ from epitally.operators.filters import (
     filter_fixed_window,
     is_world,
     out_of_window_rows,
-    project_measure,
-    sort_by_location,
 )
 from epitally.operators.joins import checked_broadcast, join_population, missing_population
 from epitally.operators.lines import (
     classify_report_lines,
-    drop_header_lines,
     feed_file_audit,
     parse_report_lines,
+    quarantine_report,
     quarantined_report_lines,
     report_line_check,
 )
@@ -68,7 +66,6 @@ __all__ = [
     "daily_top_locations",
     "date_between",
     "dated_rows",
-    "drop_header_lines",
     "delay_days",
     "delay_hours",
     "exclude_world",
@@ -88,14 +85,13 @@ __all__ = [
     "population_conflicts",
     "population_line_check",
     "population_line_parse",
-    "project_measure",
+    "quarantine_report",
     "quarantined_report_lines",
     "range_request_check",
     "report_line_check",
     "reporting_gaps",
     "request_totals",
     "seven_day_average",
-    "sort_by_location",
     "sum_by_location",
     "sum_by_period",
     "validate_range",

@@ -76,14 +76,3 @@ def out_of_window_rows(
 ) -> DataFrame:
     """The rows the covered-period filter discards: null dates and dates outside it."""
     return daily.filter(F.col("date").isNull() | ~date_between("date", start, end))
-
-
-def project_measure(df: DataFrame, measure: str) -> DataFrame:
-    """Keep the location and one measure: ``cases``/``deaths`` or a column name."""
-    column = MEASURE_COLUMNS.get(measure, measure)
-    return df.select("location", column)
-
-
-def sort_by_location(df: DataFrame) -> DataFrame:
-    """Rows in ascending byte order of location (Spark's binary string order)."""
-    return df.orderBy(F.col("location").asc())

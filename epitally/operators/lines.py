@@ -193,6 +193,36 @@ def feed_file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
-    """Lines that do not contain ``marker`` (case-sensitive), wherever they are."""
-    return lines.filter(~F.col("value").contains(marker))
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Every line that a job quarantines, with the first rule it breaks.
+
+    One row per job and line, next to how many lines the job quarantines in
+    that file and the file's own audit figures.
+    """
+    no_date = (F.col("date").isNull(), "bad_date")
+    no_location = (~F.col("has_location"), "no_location")
+    jobs = {
+        "cases_job": (breaks_measure("new_cases", WINDOW_START, WINDOW_END), (no_date, no_location)),
+        "cases_job_without_world": (breaks_cases_without_world(), (no_location, no_date)),
+        "deaths_job": (
+            breaks_measure("new_deaths", DEFAULT_RANGE_START, DEFAULT_RANGE_END), (no_date, no_location)
+        ),
+        "cases_range_job": (
+            breaks_measure("new_cases", DEFAULT_RANGE_START, DEFAULT_RANGE_END), (no_date, no_location)
+        ),
+        "rates_job": (breaks_rates(), (no_location,)),
+    }
+
+    def broken(job: str, breaks: Column, rules: tuple[tuple[Column, str], ...]) -> Column:
+        reason = F.coalesce(*[F.when(rule, F.lit(name)) for rule, name in rules], F.lit("bad_count"))
+        return F.when(breaks, F.struct(F.lit(job).alias("job"), reason.alias("reason")))
+
+    entries = F.array_compact(F.array(*[broken(job, *rules) for job, rules in jobs.items()]))
+    rows = classify_report_lines(lines).select(*LINE_COLUMNS, F.inline(entries))
+    per_file = rows.groupBy("job", "file_name").agg(F.count(F.lit(1)).alias("job_quarantined"))
+    audit = feed_file_audit(lines).select(
+        "file_name", F.col("lines").alias("file_lines"), F.col("quarantined_lines").alias("file_quarantined")
+    )
+    return rows.join(per_file.join(audit, "file_name"), ["job", "file_name"]).select(
+        "job", "file_name", "line_id", "line_no", "value", "reason", "job_quarantined", "file_lines", "file_quarantined"
+    )

@@ -121,6 +121,10 @@ def case_growth_rate(
             F.log(F.col("cum").cast("double")).cast("decimal(24,18)").alias("y"),
         )
     )
+    # The slope is that of y less its first value, which is 0 throughout for
+    # flat totals, so that these get a rate of exactly 0.
+    start_y = F.min_by("y", "x").over(Window.partitionBy("location"))
+    points = points.withColumn("y", F.col("y") - start_y)
     # Sums of decimals are exact, so they do not depend on the order in which
     # partial sums are merged: the fit is the same on every run and any
     # partitioning. Only the closing formula runs in doubles.
@@ -147,33 +151,44 @@ def case_growth_rate(
     )
 
 
+#: Bounds of the forecast's trend: see ``case_forecast``.
+SMALL_COUNT = 1.0
+MAX_DAILY_GROWTH = 1.15
+TREND_KEPT = 0.95
+
+
 def case_forecast(series: DataFrame, horizon: int = 7, trend_days: int = 7) -> DataFrame:
     """Forecast daily cases per location for the ``horizon`` days after its last date.
 
     The level is the trailing seven-day mean at the location's last reported
-    date (missing days as 0). The trend is the daily growth factor between that
-    mean and the mean ``trend_days`` earlier, ``(now / before) ** (1 /
-    trend_days)``, used when both are positive and 1 otherwise. The forecast
-    for day ``h`` is ``level * factor ** h``, and never below 0.
+    date (missing days as 0), which describes the day in the middle of that
+    week. The trend is the daily growth factor between that mean and the mean
+    ``trend_days`` earlier, ``(now / before) ** (1 / trend_days)``. One case
+    a day is added to both, so that small numbers give no steep trend, and the
+    factor stays within ``MAX_DAILY_GROWTH``. The trend carries the level from
+    the middle of the week to the last date, and from there on fades by
+    ``TREND_KEPT`` a day. A forecast is never below 0.
     """
     day = F.unix_date("date")
     last7 = Window.partitionBy("location").orderBy(day).rangeBetween(-6, 0)
     before7 = Window.partitionBy("location").orderBy(day).rangeBetween(
         -6 - trend_days, -trend_days
     )
+    # Some corrections arrive as 2**32 less a little; no day has 2**31 cases.
+    wraps = F.floor((_zero("cases") + (1 << 31)) / (1 << 32))
+    cases = _zero("cases") - wraps * (1 << 32)
     smoothed = series.select(
         "location",
         "date",
-        (F.sum(_zero("cases")).over(last7) / F.lit(7.0)).alias("level"),
-        (F.sum(_zero("cases")).over(before7) / F.lit(7.0)).alias("earlier"),
+        (F.sum(cases).over(last7) / F.lit(7.0)).alias("level"),
+        (F.sum(cases).over(before7) / F.lit(7.0)).alias("earlier"),
     )
     latest = smoothed.groupBy("location").agg(
         F.max_by(F.struct("date", "level", "earlier"), "date").alias("at")
     )
-    factor = F.when(
-        (F.col("at.level") > 0) & (F.col("at.earlier") > 0),
-        F.pow(F.col("at.level") / F.col("at.earlier"), F.lit(1.0 / trend_days)),
-    ).otherwise(F.lit(1.0))
+    now, before = F.greatest("at.level", F.lit(0.0)), F.greatest("at.earlier", F.lit(0.0))
+    growth = F.pow((now + SMALL_COUNT) / (before + SMALL_COUNT), F.lit(1.0 / trend_days))
+    factor = F.least(F.greatest(growth, F.lit(1 / MAX_DAILY_GROWTH)), F.lit(MAX_DAILY_GROWTH))
     steps = latest.select(
         "location",
         F.col("at.date").alias("last_date"),
@@ -181,12 +196,14 @@ def case_forecast(series: DataFrame, horizon: int = 7, trend_days: int = 7) -> D
         factor.alias("daily_factor"),
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
     )
+    # The sum of a fading trend over the days ahead, after the half week behind.
+    days_of_trend = 3 + TREND_KEPT * (1 - F.pow(F.lit(TREND_KEPT), F.col("horizon"))) / (1 - TREND_KEPT)
     return steps.select(
         "location",
         F.date_add("last_date", F.col("horizon")).alias("date"),
         "horizon",
         F.greatest(
-            F.col("level") * F.pow(F.col("daily_factor"), F.col("horizon")), F.lit(0.0)
+            F.col("level") * F.pow(F.col("daily_factor"), days_of_trend), F.lit(0.0)
         ).alias("forecast_cases"),
         "level",
         "daily_factor",

@@ -30,6 +30,7 @@ from epitally.operators import (
 )
 from epitally.operators import missing_population as _without_population
 from epitally.sources import daily_reports, populations
+from epitally.workspace import materialize
 
 # Relative standard deviation of the distinct-location estimate; 1% keeps the
 # estimate within 5% of the exact count with a wide margin.
@@ -110,7 +111,9 @@ def _location_counts(daily: DataFrame) -> DataFrame:
 
 def case_variants(daily: DataFrame) -> DataFrame:
     """Location texts whose canonical form (NFC, trimmed, lower case) is shared."""
-    named = _location_counts(daily).select(
+    # Written first: Spark would otherwise move the Python step below the
+    # aggregation, onto every report.
+    named = materialize(_location_counts(daily), "location-counts").select(
         "location", canonical_location("location").alias("canonical"), "reports"
     )
     shared = named.groupBy("canonical").agg(F.count(F.lit(1)).alias("_texts")).filter(
@@ -127,7 +130,7 @@ def population_name_mismatches(daily: DataFrame, regs: DataFrame) -> DataFrame:
     missing = _without_population(
         sum_by_location(daily, "new_cases", "total_cases"), latest, bound_by=regs
     )
-    missing = missing.select(
+    missing = materialize(missing.select("location", "total_cases"), "unmatched-locations").select(
         "location", "total_cases", canonical_location("location").alias("canonical")
     )
     registry = latest.select(

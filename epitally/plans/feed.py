@@ -18,23 +18,18 @@ from epitally.operators import (
     parse_report_lines,
     population_line_check,
     population_line_parse,
-    quarantined_report_lines,
+    quarantine_report,
     range_request_check,
     report_line_check,
     request_totals,
 )
-from epitally.sinks.tsv import check_output_path
+from epitally.sinks.tsv import LINE_PATTERN, check_output_path
 from epitally.sources import daily_reports, population_lines, populations, range_requests
 from epitally.sources import report_lines as _report_lines
 from epitally.sources.lines import spread_small_input
 from epitally.workspace import materialize, work_path
 
 
-def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed report rows, quarantined lines) of a feed-line DataFrame."""
-    return parse_report_lines(lines), quarantined_report_lines(lines)
-
-
 def write_request_totals(
     checked: DataFrame, totals: DataFrame, output_path: str, inputs: tuple[str, ...] = ()
 ) -> None:
@@ -47,7 +42,7 @@ def write_request_totals(
     not merge them into a few tasks that would write every folder serially -
     and each request's rows land in one task, hence one file.
     """
-    check_output_path(output_path, inputs)
+    check_output_path(checked.sparkSession, output_path, inputs)
     spark = totals.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     line = F.concat(
@@ -75,11 +70,10 @@ def write_request_totals(
 
 def read_request_totals(spark: SparkSession, output_path: str) -> DataFrame:
     """The per-request files of ``write_request_totals`` as (request_id, location, total)."""
-    pattern = r"^(.*)\t([^\t]*)$"
-    raw = F.regexp_extract("value", pattern, 2)
+    raw = F.regexp_extract("value", LINE_PATTERN, 2)
     return spark.read.text(f"{output_path}/totals").select(
         F.col("request_id").cast("bigint"),
-        F.regexp_extract("value", pattern, 1).alias("location"),
+        F.regexp_extract("value", LINE_PATTERN, 1).alias("location"),
         F.when(raw == "", F.lit(None)).otherwise(raw.cast("bigint")).alias("total"),
     )
 
@@ -96,6 +90,10 @@ def run_report_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_line_check(_feed_lines(spark, tables_dir))
 
 
+def run_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine_report(_feed_lines(spark, tables_dir))
+
+
 def run_feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_file_audit(_feed_lines(spark, tables_dir))
 

@@ -132,11 +132,13 @@ def totals_and_quarantine(
             _entry(SPLIT, k_file=F.col("file_name"), k_split=split_start, line_id=F.col("line_id"))
         )
     rows = classified.select(F.inline(F.array_compact(F.array(*entries))))
-    grouped = rows.groupBy("kind", "k_location", "k_line", "k_file", "k_split").agg(
+    # The texts of a bad line follow from its id; as keys they leave the
+    # aggregation free to hash instead of sorting every line.
+    keys = ("k_location", "k_line", "k_file", "k_split", "file_name", "split_start", "value", "line_no")
+    grouped = rows.groupBy("kind", *keys).agg(
         F.sum("measure").alias(name),
         F.min("line_id").alias("line_id"),
         F.count(F.lit(1)).alias("lines"),
-        *[F.first(c).alias(c) for c in ("file_name", "split_start", "value", "line_no")],
     )
     both = materialize(grouped, "job-totals-and-quarantine")
     totals = both.filter(F.col("kind") == COUNTED).select(F.col("k_location").alias("location"), name)
@@ -167,8 +169,8 @@ def _publish(
     inputs: tuple[str, ...],
 ) -> DataFrame:
     quarantine = _quarantine_path(output_path, quarantine_path)
-    check_output_path(output_path, inputs)
-    check_output_path(quarantine, inputs)
+    check_output_path(spark, output_path, inputs)
+    check_output_path(spark, quarantine, inputs)
     totals, bad = totals_and_quarantine(
         classified, counted & ~breaks, breaks, measure, name, number_later
     )
@@ -191,14 +193,14 @@ def cases_job(
     counts.
     """
     classified, number_later = classified_feed(spark, input_path)
+    counted = ~F.col("is_header") & date_between("date", WINDOW_START, WINDOW_END)
     if include_world:
         breaks = breaks_measure("new_cases", WINDOW_START, WINDOW_END)
     else:
-        classified = classified.filter(
-            F.col("is_header") | ~(F.col("has_location") & is_world("location"))
-        )
-        breaks = breaks_cases_without_world(WINDOW_START, WINDOW_END)
-    counted = ~F.col("is_header") & date_between("date", WINDOW_START, WINDOW_END)
+        # World lines stay in the feed, so that the lines after them keep their numbers.
+        kept = F.col("is_header") | ~F.coalesce(F.col("has_location") & is_world("location"), F.lit(False))
+        breaks = kept & breaks_cases_without_world(WINDOW_START, WINDOW_END)
+        counted = kept & counted
     return _publish(
         spark, classified, number_later, counted, breaks, "new_cases", "total_cases",
         output_path, quarantine_path, (input_path,),
@@ -279,8 +281,8 @@ def rates_job(
     """
     quarantine = _quarantine_path(output_path, quarantine_path)
     inputs = (input_path, population_path)
-    check_output_path(output_path, inputs)
-    check_output_path(quarantine, inputs)
+    check_output_path(spark, output_path, inputs)
+    check_output_path(spark, quarantine, inputs)
     # The file is read once: the one-row-per-location lookup is written to the
     # checkpoint folder, then checked and broadcast from there.
     lookup = checked_broadcast(

@@ -30,6 +30,7 @@ from epitally.operators import (
 )
 from epitally.operators import missing_population as _without_population
 from epitally.operators import out_of_window_rows as _out_of_window
+from epitally.operators.filters import is_world
 from epitally.sources import daily_reports, populations
 
 
@@ -211,6 +212,36 @@ def run_deaths_per_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deaths_per_case(daily_reports(spark, tables_dir))
 
 
+def population_coverage(daily: DataFrame, regs: DataFrame) -> DataFrame:
+    """Per continent: reporting locations, those with a population, and the cases without one.
+
+    World is left out. A location without a population takes the continent of
+    its last registry line; without any line its continent is null.
+    """
+    totals = daily.where(F.col("location").isNotNull() & ~is_world("location")).groupBy("location").agg(
+        F.coalesce(F.sum("new_cases"), F.lit(0)).alias("cases")
+    )
+    known = latest_populations(regs).select("location", F.col("continent").alias("kept"), F.lit(True).alias("known"))
+    last = regs.where(F.col("location").isNotNull()).groupBy("location").agg(
+        F.max_by("continent", "line_no").alias("last")
+    )
+    has_population = F.coalesce("known", F.lit(False))
+    return (
+        totals.join(last.join(known, "location", "left"), "location", "left")
+        .groupBy(F.when(has_population, F.col("kept")).otherwise(F.col("last")).alias("continent"))
+        .agg(
+            F.count(F.lit(1)).alias("locations"),
+            F.count_if(has_population).alias("with_population"),
+            F.sum("cases").alias("total_cases"),
+            F.coalesce(F.sum(F.when(~has_population, F.col("cases"))), F.lit(0)).alias("cases_without_population"),
+        )
+    )
+
+
+def run_population_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return population_coverage(daily_reports(spark, tables_dir), populations(spark, tables_dir))
+
+
 def run_missing_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_population(daily_reports(spark, tables_dir), populations(spark, tables_dir))
 

@@ -19,17 +19,15 @@ from epitally.plans.audits import WORLD_CHECK_BY_DATE_SQL as STREAMING_WORLD_CHE
 from epitally.plans.feed import PARSE_REPORT_LINES_SQL as STREAMING_LINE_INGEST_SQL
 from epitally.plans.reports import TOTAL_CASES_BY_LOCATION_SQL as STREAMING_CASES_BY_LOCATION_SQL
 from epitally.streaming import (
-    final_on_time_series,
     ingest_line_stream,
+    latest_on_time_series,
     latest_rows,
     location_totals_updates,
-    on_time_series_stream,
+    on_time_series_updates,
     publish_batches,
     read_ingested,
-    read_published,
     world_check_updates,
 )
-from epitally.streaming.on_time import late_counts
 from epitally.sources import table_path
 from epitally.workspace import work_path
 
@@ -57,8 +55,12 @@ def _stream_path(path: str) -> str:
     return f"{folder}/{escaped}[{name[-1]}]"
 
 
-def file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files at ``path``, in arrival order."""
+def file_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the Parquet files at ``path``, in arrival order.
+
+    ``files_per_batch`` bounds a batch; every batch has a fixed cost and an
+    output folder of its own, so large feeds want large batches.
+    """
     schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
@@ -86,30 +88,12 @@ def stream_world_check(spark: SparkSession, source: str, work: str) -> DataFrame
 
 
 def stream_on_time_series(spark: SparkSession, source: str, work: str) -> DataFrame:
-    """Stream ``source`` into the closed on-time series and late counts; return
-    the whole series."""
-    closed_q = publish_batches(
-        on_time_series_stream(file_stream(spark, source)),
-        f"{work}/closed",
-        f"{work}/checkpoint-closed",
-        output_mode="append",
-    )
-
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        late_counts(batch).write.mode("overwrite").parquet(f"{work}/late/batch_id={batch_id}")
-
-    late_q = publish_batches(
-        file_stream(spark, source),
-        f"{work}/late",
-        f"{work}/checkpoint-late",
-        output_mode="append",
-        writer=write_late,
+    """Stream ``source`` into the on-time series; return its latest state."""
+    query = publish_batches(
+        on_time_series_updates(file_stream(spark, source)), f"{work}/out", f"{work}/checkpoint"
     )
-    closed_q.awaitTermination()
-    late_q.awaitTermination()
-    closed = read_published(spark, f"{work}/closed").drop("batch_id")
-    late = read_published(spark, f"{work}/late").drop("batch_id")
-    return final_on_time_series(spark, closed, late, spark.read.parquet(source))
+    query.awaitTermination()
+    return latest_on_time_series(spark, f"{work}/out")
 
 
 def stream_line_ingest(spark: SparkSession, source: str, work: str) -> DataFrame:
@@ -141,7 +125,7 @@ def run_streaming_world_check(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_streaming_daily_series_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_on_time_series(
         spark, table_path(tables_dir, "daily_reports"), work_path(spark, "streaming_on_time")
-    )
+    ).drop("is_final")
 
 
 def run_streaming_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,11 +149,3 @@ SELECT location, date,
        COUNT(*) FILTER (WHERE late) AS late_reports
 FROM r GROUP BY location, date
 """
-
-# The final results of the other streams equal batch queries over the whole
-# table: the window totals, the World check and the parsed lines.
-STREAMING_SQL_EQUIVALENTS = (
-    STREAMING_CASES_BY_LOCATION_SQL,
-    STREAMING_WORLD_CHECK_SQL,
-    STREAMING_LINE_INGEST_SQL,
-)

@@ -1,18 +1,13 @@
-"""The daily series of on-time reports, closed per day by a watermark.
+"""The daily series of on-time reports, with the late ones counted apart.
 
 A report is on time when it arrives at most seven days after the start of its
-day. Reports arrive in order and never before their day, so once a report
-dated more than seven days after day ``d`` has been seen, no on-time report
-for ``d`` can still come. The on-time aggregation therefore runs in append
-mode with a watermark on the report date delayed by ``7 + margin`` days: each
-(location, day) row is emitted once, final, when the watermark passes it, and
-its state is dropped.
+day. That depends on the report alone, so every batch updates the rows it
+touches, whatever order files arrive in, and a late or redelivered report is
+counted whenever it comes. A day is final once some report has arrived more
+than seven days after it: from then on only late reports can follow in a feed
+that delivers in order.
 
-Late reports are counted separately by a stateless stream (per-batch partial
-counts) so they never hold state open. ``final_on_time_series`` combines the
-closed rows, the late counts and - for a bounded input that has ended - the
-days the watermark has not closed yet, computed from the rows dated after the
-last closed day only.
+The running state has one row per location and day, which the calendar bounds.
 """
 
 from __future__ import annotations
@@ -22,72 +17,30 @@ from pyspark.sql import functions as F
 
 from epitally.constants import LATE_AFTER_DAYS
 from epitally.operators import dated_rows, late_flag
+from epitally.streaming.publish import latest_rows
 
-# Extra days the watermark waits beyond the on-time limit.
-WATERMARK_MARGIN_DAYS = 1
+_VALUES = ("cases", "deaths", "on_time_reports", "late_reports", "last_reported_at")
 
 
-def _on_time_sums() -> list:
-    return [
-        F.sum("new_cases").alias("cases"),
-        F.sum("new_deaths").alias("deaths"),
-        F.count(F.lit(1)).alias("on_time_reports"),
-    ]
-
-
-def on_time_series_stream(
-    reports: DataFrame, margin_days: int = WATERMARK_MARGIN_DAYS
-) -> DataFrame:
-    """Append-mode stream of final on-time rows per location and day."""
-    rows = dated_rows(reports).filter(~late_flag(reports))
-    delay = f"{LATE_AFTER_DAYS + margin_days} days"
-    return (
-        rows.withColumn("day", F.col("date").cast("timestamp"))
-        .withWatermark("day", delay)
-        .groupBy("location", "day")
-        .agg(*_on_time_sums())
-        .select("location", F.to_date("day").alias("date"), "cases", "deaths", "on_time_reports")
-    )
-
-
-def late_counts(batch: DataFrame) -> DataFrame:
-    """Per location and day, the late reports of one batch."""
+def on_time_series_updates(reports: DataFrame) -> DataFrame:
+    """Update-mode stream of the rows per location and day that a batch changes."""
+    late = late_flag(reports)
     return (
-        dated_rows(batch)
-        .filter(late_flag(batch))
+        dated_rows(reports.withColumn("_late", late))
         .groupBy("location", "date")
-        .agg(F.count(F.lit(1)).alias("late_reports"))
+        .agg(
+            F.sum(F.when(~F.col("_late"), F.col("new_cases"))).alias("cases"),
+            F.sum(F.when(~F.col("_late"), F.col("new_deaths"))).alias("deaths"),
+            F.count_if(~F.col("_late")).alias("on_time_reports"),
+            F.count_if("_late").alias("late_reports"),
+            F.max("reported_at").alias("last_reported_at"),
+        )
     )
 
 
-def final_on_time_series(
-    spark: SparkSession, closed: DataFrame, late: DataFrame, reports: DataFrame
-) -> DataFrame:
-    """The whole series after a bounded input has been streamed.
-
-    ``closed`` holds the rows the stream emitted, ``late`` the per-batch late
-    counts and ``reports`` the (batch) input, read only for days after the
-    last closed day.
-    """
-    last_closed = closed.agg(F.max("date")).first()[0]
-    tail = dated_rows(reports).filter(~late_flag(reports))
-    if last_closed is not None:
-        tail = tail.filter(F.col("date") > F.lit(last_closed))
-    open_days = (
-        tail.groupBy("location", "date")
-        .agg(*_on_time_sums())
-        .join(closed.select("location", "date"), ["location", "date"], "left_anti")
-    )
-    on_time = closed.select(*open_days.columns).unionByName(open_days)
-    late_total = late.groupBy("location", "date").agg(
-        F.sum("late_reports").alias("late_reports")
-    )
-    joined = on_time.join(late_total, ["location", "date"], "full_outer")
-    return joined.select(
-        "location",
-        "date",
-        "cases",
-        "deaths",
-        F.coalesce("on_time_reports", F.lit(0)).cast("bigint").alias("on_time_reports"),
-        F.coalesce("late_reports", F.lit(0)).cast("bigint").alias("late_reports"),
-    )
+def latest_on_time_series(spark: SparkSession, output_path: str) -> DataFrame:
+    """The published series as it stands, with ``is_final`` for days that have passed."""
+    rows = latest_rows(spark, output_path, ["location", "date"], _VALUES)
+    read_until = rows.agg(F.max("last_reported_at")).first()[0]
+    passed = F.lit(read_until) > F.date_add("date", LATE_AFTER_DAYS).cast("timestamp")
+    return rows.drop("last_reported_at").withColumn("is_final", F.coalesce(passed, F.lit(False)))

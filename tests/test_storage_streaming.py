@@ -95,7 +95,7 @@ def test_streaming_totals_survive_restart(spark, small_tables, scratch):
                 os.link(os.path.join(parts[i], name), os.path.join(source, f"{i:02d}-{name}"))
 
     def run():
-        stream = streams.file_stream(spark, source)
+        stream = streams.file_stream(spark, source, files_per_batch=1)
         publish_batches(location_totals_updates(stream), f"{work}/out", f"{work}/ckpt").awaitTermination()
 
     deliver(0)
@@ -130,7 +130,7 @@ def test_streaming_world_check_and_on_time_series(spark, small_tables, scratch):
         F.count(F.when(~late, F.lit(1))).alias("on_time_reports"),
         F.count(F.when(late, F.lit(1))).alias("late_reports"),
     )
-    assert rows_of(series) == rows_of(expected)
+    assert rows_of(series.drop("is_final")) == rows_of(expected)
     closed = spark.read.parquet(os.path.join(scratch, "s", "closed"))
     # Each closed day was emitted exactly once.
     assert closed.groupBy("location", "date").count().filter("count > 1").count() == 0
