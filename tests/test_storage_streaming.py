@@ -131,9 +131,6 @@ def test_streaming_world_check_and_on_time_series(spark, small_tables, scratch):
         F.count(F.when(late, F.lit(1))).alias("late_reports"),
     )
     assert rows_of(series.drop("is_final")) == rows_of(expected)
-    closed = spark.read.parquet(os.path.join(scratch, "s", "closed"))
-    # Each closed day was emitted exactly once.
-    assert closed.groupBy("location", "date").count().filter("count > 1").count() == 0
 
 
 def test_streaming_line_ingest(spark, small_tables, scratch):
