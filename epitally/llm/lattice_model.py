@@ -44,9 +44,14 @@ class Pieces:
     inner: dict[bytes, float]
     end: float
 
-    @property
-    def longest(self) -> int:
-        return max(map(len, [*self.opening, *self.inner]))
+
+Beginnings = dict[bytes, float | None]
+
+
+def beginnings(table: dict[bytes, float]) -> Beginnings:
+    """``table`` plus None for all that only begins a piece, so that a search can stop early."""
+    found: Beginnings = dict.fromkeys(piece[:n] for piece in table for n in range(1, len(piece)))
+    return found | table
 
 
 def read_pieces(model_file: str) -> Pieces:
@@ -79,34 +84,45 @@ def read_pieces(model_file: str) -> Pieces:
     )
 
 
-def word_log_probability(word: bytes, pieces: Pieces, longest: int) -> float:
+def _log_sum(ways: list[float]) -> float:
+    if len(ways) == 1:
+        return ways[0]
+    top = max(ways)
+    return top + math.log(sum([math.exp(w - top) for w in ways]))
+
+
+def word_log_probability(word: bytes, opening: Beginnings, inner: Beginnings) -> float:
     """Log of the summed probability of all segmentations of ``word``."""
-    opening, inner = pieces.opening, pieces.inner
-    forward = [opening[b""]]
-    for end in range(1, len(word) + 1):
-        ways = [opening[word[:end]]] if end <= longest and word[:end] in opening else []
-        for start in range(max(0, end - longest), end):
-            piece = inner.get(word[start:end])
+    size = len(word)
+    forward: list[list[float]] = [[] for _ in range(size + 1)]
+    forward[0].append(opening[b""])
+    for start in range(-1, size):
+        # The opening piece starts where the first inner one could, too.
+        table, so_far = (opening, 0.0) if start < 0 else (inner, _log_sum(forward[start]))
+        first = max(start, 0)
+        for end in range(first + 1, size + 1):
+            piece = table.get(word[first:end], 0)
+            if piece == 0:
+                break
             if piece is not None:
-                ways.append(forward[start] + piece)
-        top = max(ways)
-        forward.append(top + math.log(sum([math.exp(w - top) for w in ways])) if len(ways) > 1 else top)
-    return forward[-1]
+                forward[end].append(so_far + piece)
+    return _log_sum(forward[size])
 
 
-def best_pieces(word: bytes, pieces: Pieces, longest: int) -> list[tuple[bool, bytes]]:
+def best_pieces(word: bytes, opening: Beginnings, inner: Beginnings) -> list[tuple[bool, bytes]]:
     """The likeliest segmentation of ``word``: whether a piece opens the word, and its bytes."""
-    opening, inner = pieces.opening, pieces.inner
-    score, back = [opening[b""]], [-1]
-    for end in range(1, len(word) + 1):
-        best, at = (opening[word[:end]], -1) if end <= longest and word[:end] in opening else (-math.inf, -1)
-        for start in range(max(0, end - longest), end):
-            piece = inner.get(word[start:end])
-            if piece is not None and score[start] + piece > best:
-                best, at = score[start] + piece, start
-        score.append(best)
-        back.append(at)
-    end, found = len(word), []
+    size = len(word)
+    score, back = [opening[b""], *[-math.inf] * size], [-1] * (size + 1)
+    for start in range(-1, size):
+        table, so_far = (opening, 0.0) if start < 0 else (inner, score[start])
+        first = max(start, 0)
+        for end in range(first + 1, size + 1):
+            piece = table.get(word[first:end], 0)
+            if piece == 0:
+                break
+            if piece is not None and so_far + piece > score[end]:
+                score[end], back[end] = so_far + piece, start
+    end, found = size, []
     while back[end] >= 0:
         found.append((False, word[back[end] : end]))
         end = back[end]
@@ -141,10 +157,10 @@ def _fitted(counts: DataFrame, n_texts: int, pieces: Pieces) -> Pieces:
     """``pieces`` weighted by their use in the training words' likeliest segmentations."""
 
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longest, used = pieces.longest, Counter()
+        opening, inner, used = beginnings(pieces.opening), beginnings(pieces.inner), Counter()
         for batch in batches:
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for piece in best_pieces(word, pieces, longest):
+                for piece in best_pieces(word, opening, inner):
                     used[piece] += n
         yield pa.RecordBatch.from_arrays(
             [
@@ -191,9 +207,9 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str, frequen
     pieces = _fitted(counts, n_texts, read_pieces(vocabulary_file))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longest = pieces.longest
+        opening, inner = beginnings(pieces.opening), beginnings(pieces.inner)
         for batch in batches:
-            scores = [word_log_probability(w, pieces, longest) / math.log(10) for w in batch.column(3).to_pylist()]
+            scores = [word_log_probability(w, opening, inner) / math.log(10) for w in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(scores, pa.float64())], names=["hash", "trained", "total", "score"]
             )
