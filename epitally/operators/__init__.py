@@ -13,6 +13,7 @@ from epitally.operators.aggregates import (
     week_start,
     world_check_by_date,
 )
+from epitally.operators.cleaning import clean_reports
 from epitally.operators.filters import (
     date_between,
     exclude_world,
@@ -22,6 +23,7 @@ from epitally.operators.filters import (
     out_of_window_rows,
 )
 from epitally.operators.joins import checked_broadcast, join_population, missing_population
+from epitally.operators.lateness import case_total_history, forecast_backtest, nowcast_cases
 from epitally.operators.lines import (
     classify_report_lines,
     feed_file_audit,
@@ -44,6 +46,7 @@ from epitally.operators.ranges import (
     request_totals,
     validate_range,
 )
+from epitally.operators.recovery import recovered_lines
 from epitally.operators.timeseries import (
     case_forecast,
     case_growth_rate,
@@ -58,9 +61,11 @@ __all__ = [
     "RangeRejected",
     "case_forecast",
     "case_growth_rate",
+    "case_total_history",
     "check_range",
     "checked_broadcast",
     "classify_report_lines",
+    "clean_reports",
     "cumulative_cases",
     "daily_series",
     "daily_top_locations",
@@ -73,6 +78,7 @@ __all__ = [
     "filter_date_range",
     "filter_fixed_window",
     "first_case_date",
+    "forecast_backtest",
     "is_world",
     "join_population",
     "late_flag",
@@ -80,6 +86,7 @@ __all__ = [
     "latest_populations",
     "missing_population",
     "month_start",
+    "nowcast_cases",
     "out_of_window_rows",
     "parse_report_lines",
     "population_conflicts",
@@ -88,6 +95,7 @@ __all__ = [
     "quarantine_report",
     "quarantined_report_lines",
     "range_request_check",
+    "recovered_lines",
     "report_line_check",
     "reporting_gaps",
     "request_totals",

@@ -13,12 +13,10 @@ without clamping.
 
 ``request_totals`` answers every accepted request in one plan. Instead of a
 range join of requests with report rows, it sums the reports once into a
-per-location daily series (one row per location and day, however many reports
-there are), turns that into running totals over a dense calendar, and answers
-each request with two equi-join lookups: total = running(end) - running(start
-- 1). The running-total table is bounded by locations times days and is
-materialised in the checkpoint folder, so its size is known before it is
-broadcast.
+per-location daily series, turns that into running totals, and answers each
+request with two lookups: total = running(end) - running(start - 1). Running
+totals are kept only for the days that requests name, so a stray date in the
+feed costs one row and not a calendar.
 """
 
 from __future__ import annotations
@@ -120,39 +118,38 @@ def range_request_check(requests: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(daily: DataFrame) -> DataFrame:
-    """Per location and calendar day of the reported span: running row counts,
-    sums and non-null counts of both measures, materialised.
+RUNNING = ("rows", "cases", "cases_n", "deaths", "deaths_n")
+#: The locations of a day are looked up in so many parts, since most requests
+#: may end on the same day.
+DAY_PARTS = 16
 
-    Every location gets every day from the first to the last reported date of
-    the whole feed, so a lookup by (location, day) always finds a row.
+
+def running_totals(daily: DataFrame, days: Column) -> DataFrame:
+    """Per location and day of the array ``days``: row counts, sums and non-null
+    counts of both measures over all reports dated up to it, materialised.
+
+    A location has no row for days before its first report.
     """
-    series = materialize(
-        dated_rows(daily)
-        .groupBy("location", "date")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("new_cases").alias("cases"),
-            F.count("new_cases").alias("cases_n"),
-            F.sum("new_deaths").alias("deaths"),
-            F.count("new_deaths").alias("deaths_n"),
-        ),
-        "location-day-sums",
-    )
-    first_day = series.select(F.min("date")).scalar()
-    last_day = series.select(F.max("date")).scalar()
-    calendar = series.select("location").distinct().select(
-        "location", F.explode(F.sequence(first_day, last_day)).alias("date")
+    series = dated_rows(daily).groupBy("location", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("new_cases").alias("cases"),
+        F.count("new_cases").alias("cases_n"),
+        F.sum("new_deaths").alias("deaths"),
+        F.count("new_deaths").alias("deaths_n"),
     )
-    upto = Window.partitionBy("location").orderBy("date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    by_day = Window.partitionBy("location").orderBy("date")
+    running = series.select(
+        "location",
+        "date",
+        F.lead("date").over(by_day).alias("next_date"),
+        *[F.sum(F.coalesce(c, F.lit(0))).over(by_day).alias(c) for c in RUNNING],
+    ).withColumn("days", days)
+    # A running total holds from its date until the location's next one.
+    holds = F.filter(
+        "days",
+        lambda day: (day >= F.col("date")) & (F.col("next_date").isNull() | (day < F.col("next_date"))),
     )
-    sums = [
-        F.sum(F.coalesce(F.col(c), F.lit(0))).over(upto).alias(f"run_{c}")
-        for c in ("rows", "cases", "cases_n", "deaths", "deaths_n")
-    ]
-    running = calendar.join(series, ["location", "date"], "left").select("location", "date", *sums)
-    return materialize(running, "running-totals")
+    return materialize(running.select("location", F.explode(holds).alias("day"), *RUNNING), "running-totals")
 
 
 def request_totals(checked: DataFrame, daily: DataFrame) -> DataFrame:
@@ -161,38 +158,33 @@ def request_totals(checked: DataFrame, daily: DataFrame) -> DataFrame:
     ``checked`` is the output of ``range_request_check``. Null values add
     nothing and a location whose values in range are all null gets null.
     """
-    running = running_totals(daily)
-    bounds = running.agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
-    first_day, last_day = bounds.select("first_day").scalar(), bounds.select("last_day").scalar()
-    # Each request expands to one row per location, so the requests are hash
-    # partitioned to the session's shuffle width: given explicitly, adaptive
-    # execution keeps it, and a small request table does not produce all of
-    # its answers in one task.
+    accepted = checked.where("accepted").select(
+        "request_id", "measure", F.col("end_date").alias("last_day"), F.date_sub("start_date", 1).alias("day_before")
+    )
+    named = accepted.select(F.explode(F.array("last_day", "day_before")).alias("day"))
+    running = running_totals(daily, named.agg(F.collect_set("day")).scalar())
+    # Each request expands to one row per location, so requests are dealt out
+    # to the session's shuffle width: given explicitly, adaptive execution
+    # keeps it, and a small table does not produce all answers in one task.
     width = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    accepted = checked.filter(F.col("accepted")).filter(
-        (F.col("end_date") >= first_day) & (F.col("start_date") <= last_day)
-    ).select(
-        "request_id",
-        "measure",
-        F.least(F.col("end_date"), last_day).alias("hi_day"),
-        F.date_sub(F.col("start_date"), 1).alias("lo_day"),
-    ).repartition(width, "request_id")
-    run_cols = [c for c in running.columns if c.startswith("run_")]
-    hi = checked_broadcast(running.select(
-        "location", F.col("date").alias("hi_day"), *[F.col(c).alias(f"hi_{c}") for c in run_cols]
-    ))
-    lo = checked_broadcast(running.select(
-        "location", F.col("date").alias("lo_day"), *[F.col(c).alias(f"lo_{c}") for c in run_cols]
-    ))
-    pairs = accepted.join(hi, "hi_day").join(lo, ["location", "lo_day"], "left")
-
-    def diff(name: str) -> Column:
-        return F.col(f"hi_run_{name}") - F.coalesce(F.col(f"lo_run_{name}"), F.lit(0))
-
-    is_cases = F.col("measure") == F.lit("cases")
-    total = F.when(is_cases, F.when(diff("cases_n") > 0, diff("cases"))).otherwise(
-        F.when(diff("deaths_n") > 0, diff("deaths"))
+    asked = accepted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DAY_PARTS - 1)))).repartition(
+        width, "request_id", "part"
+    )
+    part = F.pmod(F.hash("location"), F.lit(DAY_PARTS))
+    at_end = running.select(
+        part.alias("part"), "location", F.col("day").alias("last_day"), F.struct(*RUNNING).alias("upto")
+    )
+    at_start = running.select("location", F.col("day").alias("day_before"), F.struct(*RUNNING).alias("before"))
+    pairs = asked.join(checked_broadcast(at_end), ["last_day", "part"]).join(
+        checked_broadcast(at_start), ["location", "day_before"], "left"
     )
-    return pairs.filter(diff("rows") > 0).select(
+
+    def within(name: str) -> Column:
+        return F.col(f"upto.{name}") - F.coalesce(F.col(f"before.{name}"), F.lit(0))
+
+    total = F.when(
+        F.col("measure") == "cases", F.when(within("cases_n") > 0, within("cases"))
+    ).otherwise(F.when(within("deaths_n") > 0, within("deaths")))
+    return pairs.where(within("rows") > 0).select(
         "request_id", "measure", "location", total.cast("bigint").alias("total")
     )

@@ -10,6 +10,7 @@ same here as any other.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,9 +158,13 @@ MAX_DAILY_GROWTH = 1.15
 TREND_KEPT = 0.95
 
 
-def case_forecast(series: DataFrame, horizon: int = 7, trend_days: int = 7) -> DataFrame:
+def case_forecast(
+    series: DataFrame, horizon: int = 7, trend_days: int = 7, keys: Sequence[str] = ("location",)
+) -> DataFrame:
     """Forecast daily cases per location for the ``horizon`` days after its last date.
 
+    With other ``keys``, each combination of them is a series of its own.
+
     The level is the trailing seven-day mean at the location's last reported
     date (missing days as 0), which describes the day in the middle of that
     week. The trend is the daily growth factor between that mean and the mean
@@ -170,27 +175,27 @@ def case_forecast(series: DataFrame, horizon: int = 7, trend_days: int = 7) -> D
     ``TREND_KEPT`` a day. A forecast is never below 0.
     """
     day = F.unix_date("date")
-    last7 = Window.partitionBy("location").orderBy(day).rangeBetween(-6, 0)
-    before7 = Window.partitionBy("location").orderBy(day).rangeBetween(
+    last7 = Window.partitionBy(*keys).orderBy(day).rangeBetween(-6, 0)
+    before7 = Window.partitionBy(*keys).orderBy(day).rangeBetween(
         -6 - trend_days, -trend_days
     )
     # Some corrections arrive as 2**32 less a little; no day has 2**31 cases.
     wraps = F.floor((_zero("cases") + (1 << 31)) / (1 << 32))
     cases = _zero("cases") - wraps * (1 << 32)
     smoothed = series.select(
-        "location",
+        *keys,
         "date",
         (F.sum(cases).over(last7) / F.lit(7.0)).alias("level"),
         (F.sum(cases).over(before7) / F.lit(7.0)).alias("earlier"),
     )
-    latest = smoothed.groupBy("location").agg(
+    latest = smoothed.groupBy(*keys).agg(
         F.max_by(F.struct("date", "level", "earlier"), "date").alias("at")
     )
     now, before = F.greatest("at.level", F.lit(0.0)), F.greatest("at.earlier", F.lit(0.0))
     growth = F.pow((now + SMALL_COUNT) / (before + SMALL_COUNT), F.lit(1.0 / trend_days))
     factor = F.least(F.greatest(growth, F.lit(1 / MAX_DAILY_GROWTH)), F.lit(MAX_DAILY_GROWTH))
     steps = latest.select(
-        "location",
+        *keys,
         F.col("at.date").alias("last_date"),
         F.col("at.level").alias("level"),
         factor.alias("daily_factor"),
@@ -199,7 +204,7 @@ def case_forecast(series: DataFrame, horizon: int = 7, trend_days: int = 7) -> D
     # The sum of a fading trend over the days ahead, after the half week behind.
     days_of_trend = 3 + TREND_KEPT * (1 - F.pow(F.lit(TREND_KEPT), F.col("horizon"))) / (1 - TREND_KEPT)
     return steps.select(
-        "location",
+        *keys,
         F.date_add("last_date", F.col("horizon")).alias("date"),
         "horizon",
         F.greatest(

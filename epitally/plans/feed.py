@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.operators import (
+    checked_broadcast,
     feed_file_audit,
     latest_population_lines,
     latest_populations,
@@ -19,7 +20,9 @@ from epitally.operators import (
     population_line_check,
     population_line_parse,
     quarantine_report,
+    quarantined_report_lines,
     range_request_check,
+    recovered_lines,
     report_line_check,
     request_totals,
 )
@@ -37,7 +40,8 @@ def write_request_totals(
 
     ``<output>/totals/request_id=<id>/`` holds ``location<TAB>total`` lines
     sorted by location; ``<output>/rejected`` holds the rejected requests
-    with their reason (Parquet). Rows are hashed by request id into the
+    with their reason, ``<output>/without_reports`` the accepted ones that
+    match no reports (both Parquet). Rows are hashed by request id into the
     session's shuffle width - given explicitly, so adaptive execution does
     not merge them into a few tasks that would write every folder serially -
     and each request's rows land in one task, hence one file.
@@ -66,6 +70,14 @@ def write_request_totals(
         .write.mode("overwrite")
         .parquet(f"{output_path}/rejected")
     )
+    answered = totals.select("request_id").distinct()
+    (
+        checked.filter(F.col("accepted"))
+        .select("request_id", "start_date", "end_date")
+        .join(answered, "request_id", "left_anti")
+        .write.mode("overwrite")
+        .parquet(f"{output_path}/without_reports")
+    )
 
 
 def read_request_totals(spark: SparkSession, output_path: str) -> DataFrame:
@@ -98,6 +110,32 @@ def run_feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_file_audit(_feed_lines(spark, tables_dir))
 
 
+def add_recovered_lines(quarantined: DataFrame, reports_path: str, remaining_path: str) -> DataFrame:
+    """Append the lines that pass a second reading to the typed reports in
+    ``reports_path`` and write the others to the new folder ``remaining_path``.
+
+    Lines already among the reports are not added again, so that a rerun
+    changes nothing. Returns the recovered lines.
+    """
+    spark = quarantined.sparkSession
+    recovered = materialize(recovered_lines(quarantined), "recovered-lines")
+    ids = checked_broadcast(recovered.select("line_id"))
+    # Written first: the table cannot be read while it is appended to.
+    present = materialize(
+        spark.read.parquet(reports_path).select("line_id").join(ids, "line_id", "left_semi"), "present-lines"
+    )
+    recovered.join(present, "line_id", "left_anti").write.mode("append").parquet(reports_path)
+    quarantined.join(ids, "line_id", "left_anti").write.parquet(remaining_path)
+    return recovered
+
+
+def run_recovered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, output = _feed_lines(spark, tables_dir), work_path(spark, "recovered_lines")
+    parse_report_lines(lines).write.parquet(f"{output}/reports")
+    quarantined = materialize(quarantined_report_lines(lines), "quarantined-lines")
+    return add_recovered_lines(quarantined, f"{output}/reports", f"{output}/quarantine")
+
+
 def run_population_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return population_line_parse(population_lines(spark, tables_dir))
 

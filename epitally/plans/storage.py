@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.sinks.merge import merge_arrivals, read_totals
+from epitally.sinks.merge import applied_batches, merge_arrivals, read_totals
 from epitally.sinks.partitioned import read_stored_reports, store_reports_by_date
 from epitally.sources import daily_reports
 from epitally.workspace import work_path
@@ -25,19 +25,26 @@ def run_store_reports_by_date(spark: SparkSession, tables_dir: str) -> DataFrame
 def apply_arrival_days(
     spark: SparkSession, table_path: str, daily: DataFrame, through: _dt.date | None = None
 ) -> int:
-    """Merge the arrivals up to and including day ``through`` (all if None)."""
-    rows = daily if through is None else daily.filter(
-        F.to_date("reported_at") <= F.lit(through)
-    )
-    return merge_arrivals(spark, table_path, rows)
+    """Merge the arrivals after the last applied day, up to and including day
+    ``through`` (all if None).
+
+    Days are applied whole and in order. Both bounds are literals, so that the
+    scan skips what was merged before.
+    """
+    applied = applied_batches(spark, table_path)
+    last = applied.agg(F.max("batch_day")).first()[0] if applied is not None else None
+    if last is not None:
+        daily = daily.where(F.col("reported_at") >= F.lit(last + _dt.timedelta(days=1)).cast("timestamp"))
+    if through is not None:
+        daily = daily.where(F.col("reported_at") < F.lit(through + _dt.timedelta(days=1)).cast("timestamp"))
+    return merge_arrivals(spark, table_path, daily)
 
 
 def run_upsert_location_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the totals table in a new work folder in two merges, in day order.
 
     The first merge applies the arrival days of the first half of the feed's
-    arrival period; the second is given the whole feed, skips the days already
-    applied and adds the rest.
+    arrival period; the second reads and adds only what arrived after them.
     """
     daily = daily_reports(spark, tables_dir)
     path = work_path(spark, "upsert_location_totals")
