@@ -17,6 +17,7 @@ from epitally.llm.hash_ring import deal_to_shards
 from epitally.llm.lattice_model import score_texts
 from epitally.llm.near_duplicates import NearDuplicateRule, near_duplicates
 from epitally.llm.nearest_vectors import highest_inner_products
+from epitally.llm.piece_encoding import encode_with_offsets
 from epitally.llm.quality import judge_documents, text_log_odds, train_on_labels
 from epitally.llm.repeated_passages import remove_repeated_passages
 from epitally.llm.secret_ledger import RULES, scan_documents
@@ -106,3 +107,20 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest inner products for every hundredth vector, against all vectors."""
     vectors = _table(spark, tables_dir, "embeddings")
     return highest_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's pieces, of the bytes they came from, and of the text they decode to."""
+    encoded = encode_with_offsets(_table(spark, tables_dir, "documents"), vocabulary_file("piece_bpe_32k.model"))
+    # Packed numbers as text: the hexadecimal digits of each, lowest byte first.
+    numbers = F.transform(
+        F.sequence(F.lit(1), F.octet_length("piece_ids"), F.lit(4)),
+        lambda at: F.conv(F.hex(F.reverse(F.substr("piece_ids", at, F.lit(4)))), 16, 10),
+    )
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(numbers, " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("begins", 256).alias("begins_sha256"),
+    )
