@@ -214,8 +214,8 @@ class PieceVocabulary:
         pieces = _merged_word(part, self.scores) if len(part) <= _WORD else _merged_run(part, self.scores)
         return b"".join([self.packed.get(p) or b"".join([self.packed_bytes[b] for b in p.encode()]) for p in pieces])
 
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Packed ids of ``text`` and an end, and the packed byte offset at which each one's source begins."""
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``text`` and an end, and the byte at which each one's source begins."""
         spelled, sources = self.normalised(text or "")
         parts, known = _PARTS.findall(spelled), self.remembered
         found = []
@@ -234,11 +234,11 @@ class PieceVocabulary:
         is_byte = np.flatnonzero(lengths == 0)
         lengths[is_byte] = ~self.continues[np.append(ids, self.end_id)[is_byte + 1]]
         begins = sources[np.concatenate(([0], np.cumsum(lengths)))] if len(ids) else np.array([len((text or "").encode())])
-        return np.append(ids, self.end_id).astype("<u4").tobytes(), begins.astype("<u4").tobytes()
+        return np.append(ids, self.end_id).astype(np.int32), begins.astype(np.int32)
 
-    def decode(self, ids: bytes) -> str:
-        """The text that packed ``ids`` stand for; a byte that is part of no character becomes U+FFFD."""
-        text = b"".join(map(self.texts.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+    def decode(self, ids: list[int]) -> str:
+        """The text that ``ids`` stand for; a byte that is part of no character becomes U+FFFD."""
+        text = b"".join(map(self.texts.__getitem__, ids))
         if self.opens_with_space or self.single_spaces:
             text = text.removeprefix(b" ")
         try:
@@ -250,12 +250,11 @@ class PieceVocabulary:
 def encode_with_offsets(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Pieces of every row of ``docs`` (doc_id, text), whole texts, and the text they decode to.
 
-    ``doc_id``, ``piece_ids`` and ``begins`` (both packed little-endian unsigned
-    32-bit numbers) and ``decoded``. Piece i comes from the text's UTF-8 bytes
-    from ``begins[i]`` up to ``begins[i + 1]``; of a character that is spelled
-    in bytes, the last piece has them all. The end, which has no bytes, closes
-    every text; a null or empty one has nothing else. Repeated rows and rows
-    without a doc_id are encoded like others.
+    ``doc_id``, ``piece_ids``, ``begins`` and ``decoded``. Piece i comes from
+    the text's UTF-8 bytes from ``begins[i]`` up to ``begins[i + 1]``; of a
+    character that is spelled in bytes, the last piece has them all. The end,
+    which has no bytes, closes every text; a null or empty one has nothing
+    else. Repeated rows and rows without a doc_id are encoded like others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceVocabulary.read(vocabulary_file))
 
@@ -266,12 +265,12 @@ def encode_with_offsets(docs: DataFrame, vocabulary_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array([ids for ids, _ in found], pa.binary()),
-                    pa.array([begins for _, begins in found], pa.binary()),
-                    pa.array([vocabulary.decode(ids) for ids, _ in found], pa.string()),
+                    pa.array([ids for ids, _ in found], pa.list_(pa.int32())),
+                    pa.array([begins for _, begins in found], pa.list_(pa.int32())),
+                    pa.array([vocabulary.decode(ids.tolist()) for ids, _ in found], pa.string()),
                 ],
                 names=["doc_id", "piece_ids", "begins", "decoded"],
             )
 
-    schema = "doc_id long, piece_ids binary, begins binary, decoded string"
+    schema = "doc_id long, piece_ids array<int>, begins array<int>, decoded string"
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(encode, schema)

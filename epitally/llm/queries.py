@@ -112,15 +112,10 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's pieces, of the bytes they came from, and of the text they decode to."""
     encoded = encode_with_offsets(_table(spark, tables_dir, "documents"), vocabulary_file("piece_bpe_32k.model"))
-    # Packed numbers as text: the hexadecimal digits of each, lowest byte first.
-    numbers = F.transform(
-        F.sequence(F.lit(1), F.octet_length("piece_ids"), F.lit(4)),
-        lambda at: F.conv(F.hex(F.reverse(F.substr("piece_ids", at, F.lit(4)))), 16, 10),
-    )
     return encoded.select(
         "doc_id",
-        (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(numbers, " "), 256).alias("ids_sha256"),
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.sha2("begins", 256).alias("begins_sha256"),
+        F.xxhash64("begins").alias("begins_hash"),
     )

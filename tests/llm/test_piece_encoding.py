@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import random
 
-import numpy as np
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
@@ -44,9 +43,9 @@ def test_pieces_bytes_and_text_equal_the_library(mapped, mapped_file):
     path = mapped_file if mapped else PATH
     library, vocabulary = SentencePieceProcessor(model_file=path), PieceVocabulary.read(path)
     for text in _texts():
-        ids, begins = (np.frombuffer(x, "<u4").tolist() for x in vocabulary.encode(text))
+        ids, begins = (x.tolist() for x in vocabulary.encode(text))
         assert ids == library.encode(text, add_eos=True), text
-        assert vocabulary.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids), text
+        assert vocabulary.decode(ids) == library.decode(ids), text
         spans = [(p.begin, p.end) for p in library.encode(text, return_type="proto").pieces]
         assert list(zip(begins[:-1], begins[1:], strict=True)) == spans, text
 
@@ -56,7 +55,7 @@ def test_loose_bytes_decode_like_the_library():
     rnd = random.Random(2)
     for _ in range(300):
         ids = [rnd.randrange(3, 400) for _ in range(9)]
-        assert vocabulary.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids)
+        assert vocabulary.decode(ids) == library.decode(ids)
 
 
 def test_every_row_is_encoded(spark):
@@ -64,6 +63,6 @@ def test_every_row_is_encoded(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, begins string")
     found = encode_with_offsets(df, PATH)
     assert sorted((r.doc_id or 0, len(r.piece_ids), r.decoded) for r in found.collect()) == [
-        (0, 8, "c"), (1, 12, "a b"), (1, 12, "a b"), (2, 4, ""),
+        (0, 2, "c"), (1, 3, "a b"), (1, 3, "a b"), (2, 1, ""),
     ]
     assert encode_with_offsets(df.where("false"), PATH).count() == 0
