@@ -18,7 +18,6 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +25,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from epitally.llm.words import text_bytes
+from epitally.llm.words import in_parts, text_bytes
 
 #: White space that Python's ``str.split`` knows and the vocabulary's patterns do not.
 _EXTRA_SPACE = re.compile(r"[\x1c-\x1f]")
 _SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-#: Documents that leave a task at once; bounds memory on both sides.
-_ROWS_OUT = 256
-#: Pieces whose ids a task remembers.
-_REMEMBERED = 600_000
+#: Text bytes encoded at once, and total characters of pieces whose ids a task
+#: remembers; both bound a task's memory.
+_PART_BYTES = 2 << 20
+_REMEMBERED = 4_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -61,6 +60,7 @@ class PairVocabulary:
     ranks: np.ndarray
     by_rank: np.ndarray
     remembered: dict[str, bytes] = field(default_factory=dict)
+    remembered_size: int = 0
 
     @classmethod
     def read(cls, path: str) -> PairVocabulary:
@@ -173,9 +173,11 @@ class PairVocabulary:
         for text in texts:
             new.update(_split(text))
         missing = new.difference(self.remembered)
-        if len(self.remembered) + len(missing) > _REMEMBERED:
+        if self.remembered_size + sum(map(len, missing)) > _REMEMBERED:
             self.remembered.clear()
+            self.remembered_size = 0
             missing = new
+        self.remembered_size += sum(map(len, missing))
         missing = list(missing)
         self.remembered.update(zip(missing, self.encode_pieces(missing), strict=True))
         for text in texts:
@@ -212,35 +214,21 @@ def _without_overlaps(at: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """``doc_id`` and ``token_ids`` (packed) of every row of ``docs`` (doc_id, text), whole texts.
+    """Tokens of every row of ``docs`` (doc_id, text), whole texts, and what they decode to.
 
-    A null or blank text has no tokens; its ``token_ids`` are empty.
+    ``doc_id``, ``token_ids`` (packed) and ``decoded``. A null or blank text has
+    no tokens; its ``token_ids`` and ``decoded`` are empty. Repeated rows and
+    rows without a doc_id are encoded like others; no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PairVocabulary.read(vocabulary_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            encoded = shared.value.encode(batch.column(1).to_pylist())
-            for at in range(0, batch.num_rows, _ROWS_OUT):
-                ids = batch.column(0).slice(at, _ROWS_OUT)
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(islice(encoded, len(ids)), pa.binary())], names=["doc_id", "token_ids"]
-                )
-
-    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(encode, "doc_id long, token_ids binary")
-
-
-def decode_tokens(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
-    """Add ``decoded`` to ``encoded`` (doc_id, token_ids): the text that the ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(PairVocabulary.read(vocabulary_file).tokens)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(shared.value, pa.string())
-        for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS_OUT):
-                part = batch.slice(at, _ROWS_OUT)
-                texts = decode(part.column(1), tokens).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "token_ids", "decoded"])
+        vocabulary = shared.value
+        tokens = pa.array(vocabulary.tokens, pa.string())
+        for batch in in_parts(batches, 1, _PART_BYTES):
+            ids = pa.array(vocabulary.encode(batch.column(1).to_pylist()), pa.binary())
+            texts = decode(ids, tokens).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, texts], names=["doc_id", "token_ids", "decoded"])
 
     schema = "doc_id long, token_ids binary, decoded string"
-    return encoded.select("doc_id", "token_ids").mapInArrow(read, schema)
+    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(encode, schema)

@@ -211,10 +211,13 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule | None = None) -> D
     members = materialize(members.select("band", "doc_id").join(hubs, "band"), "hub-members")
     involved = materialize(members.select("doc_id").distinct(), "involved")
     sketches = materialize(firsts.select("doc_id", "sketch").join(involved, "doc_id", "left_semi"), "sketches")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = materialize(
-        _full_sets(texts.join(involved, "doc_id", "left_semi"), rule.shingle_words).dropDuplicates(["doc_id"]), "sets"
+    # Repeated ids go before the sets are made, which are much larger; usually there are none.
+    repeated = materialize(signed.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi")
+    texts = texts.join(repeated, "doc_id", "left_anti").unionByName(
+        texts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     )
+    sets = materialize(_full_sets(texts, rule.shingle_words), "sets")
 
     def near(pairs: DataFrame) -> DataFrame:
         a = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))

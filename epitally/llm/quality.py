@@ -27,8 +27,6 @@ FEATURES = 512
 OPENINGS = (4, 5)
 #: Weight of the penalty on the classifier's weights.
 RIDGE = 0.05
-#: A site's record moves a document's log odds by no more than this.
-LARGEST_SHIFT = 1.5
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#$%&*+/<=>@\\^_`{|}~[]")] = True
@@ -137,8 +135,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Tex
 def _shrunk(groups: DataFrame, prior: Column, name: str) -> DataFrame:
     """Each group's share of bad documents, drawn to ``prior``.
 
-    ``groups`` has ``n`` documents and ``bad`` expected bad ones. The weight of
-    the prior, in documents, is the one at which the groups' shares would vary
+    ``groups`` has ``n`` documents and ``bad`` expected bad ones. The ``weight``
+    of the prior, in documents, is the one at which the groups' shares would vary
     as much as they do (method of moments).
     """
     share = F.col("bad") / F.col("n")
@@ -148,7 +146,11 @@ def _shrunk(groups: DataFrame, prior: Column, name: str) -> DataFrame:
     ).first()
     between, within = (found[0] or 0.0), (found[1] or 0.25)
     weight = min(max(within / between - 1, 1.0), 1e6) if between > 0 else 1e6
-    return groups.withColumn(name, (F.col("bad") + weight * prior) / (F.col("n") + weight))
+    return groups.withColumn("weight", F.lit(weight)).withColumn(name, _share(F.col("bad"), F.col("n"), prior))
+
+
+def _share(bad: Column, n: Column, prior: Column) -> Column:
+    return (bad + F.col("weight") * prior) / (n + F.col("weight"))
 
 
 def _odds(share: Column) -> Column:
@@ -172,7 +174,8 @@ def judge_documents(docs: DataFrame, log_odds: Column, host: Column, path: Colum
 
     Returns ``document`` (the row as it came), ``text_log_odds``, ``host_share``
     and ``path_share`` (estimated shares of bad documents), ``probability`` (of
-    being bad) and ``rejected``. Rows without a host share one, as do those
+    being bad) and ``rejected``. The path's share leaves out the document itself,
+    so that no text counts twice. Rows without a host share one, as do those
     without a path.
     """
     known = materialize(
@@ -189,12 +192,12 @@ def judge_documents(docs: DataFrame, log_odds: Column, host: Column, path: Colum
         hosts.select(F.col("host").alias("of"), "host_share"), F.col("host").eqNullSafe(F.col("of"))
     )
     sites = materialize(_shrunk(known_paths.drop("of"), F.col("host_share"), "path_share"), "site-records")
-    sites = sites.select(F.col("host").alias("of"), F.col("path").alias("at"), "host_share", "path_share")
-    shift = _odds(F.col("path_share")) - _odds(F.lit(total))
-    odds = F.col("text_log_odds") + F.least(F.greatest(shift, F.lit(-LARGEST_SHIFT)), F.lit(LARGEST_SHIFT))
-    return known.join(
+    sites = sites.select(F.col("host").alias("of"), F.col("path").alias("at"), "n", "bad", "weight", "host_share")
+    judged = known.join(
         sites, F.col("host").eqNullSafe(F.col("of")) & F.col("path").eqNullSafe(F.col("at"))
-    ).select(
+    ).withColumn("path_share", _share(F.col("bad") - probability, F.col("n") - 1, F.col("host_share")))
+    odds = F.col("text_log_odds") + _odds(F.col("path_share")) - _odds(F.lit(total))
+    return judged.select(
         "document",
         "text_log_odds",
         "host_share",

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm.byte_pairs import decode_tokens, encode_texts
+from epitally.llm.byte_pairs import encode_texts
 from epitally.llm.decontamination import find_benchmark_items
 from epitally.llm.hash_ring import deal_to_shards
 from epitally.llm.lattice_model import score_texts
@@ -86,9 +86,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    vocabulary = vocabulary_file("word_bpe_49k.json")
-    encoded = encode_texts(_table(spark, tables_dir, "documents"), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_texts(_table(spark, tables_dir, "documents"), vocabulary_file("word_bpe_49k.json")).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.llm.byte_pairs import decode_tokens, encode_texts
+from epitally.llm.byte_pairs import encode_texts
 from epitally.llm.chat_examples import conversation_digests, prefix_examples, with_context
 from epitally.llm.decontamination import find_benchmark_items
 from epitally.llm.hash_ring import deal_to_shards
@@ -133,10 +133,11 @@ def test_tokens_equal_the_library_and_decode(spark, docs, texts):
     library = Tokenizer.from_file(path)
     odd = {20: "It's <|endoftext|>ÉCOLE\x1c é ΣΣ 42!?", 21: "aaaaaaa b"}
     rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(odd.items()), "doc_id long, text string"))
-    for r in decode_tokens(encode_texts(rows, path), path).collect():
+    for r in encode_texts(rows, path).collect():
         ids = library.encode((texts | odd)[r.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.token_ids, "<u4").tolist() == ids
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
+    assert encode_texts(docs.where("false"), path).count() == 0
 
 
 def test_benchmark_items_are_found_with_small_changes(spark, docs, no_docs, texts):
