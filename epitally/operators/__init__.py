@@ -2,6 +2,7 @@
 feed-line and population-line classification, range checks and time series."""
 
 from epitally.operators.aggregates import (
+    case_totals_by_level,
     daily_series,
     dated_rows,
     delay_days,
@@ -22,7 +23,12 @@ from epitally.operators.filters import (
     is_world,
     out_of_window_rows,
 )
-from epitally.operators.joins import checked_broadcast, join_population, missing_population
+from epitally.operators.joins import (
+    checked_broadcast,
+    join_population,
+    join_population_as_of,
+    missing_population,
+)
 from epitally.operators.lateness import case_total_history, forecast_backtest, nowcast_cases
 from epitally.operators.lines import (
     classify_report_lines,
@@ -62,6 +68,7 @@ __all__ = [
     "case_forecast",
     "case_growth_rate",
     "case_total_history",
+    "case_totals_by_level",
     "check_range",
     "checked_broadcast",
     "classify_report_lines",
@@ -81,6 +88,7 @@ __all__ = [
     "forecast_backtest",
     "is_world",
     "join_population",
+    "join_population_as_of",
     "late_flag",
     "latest_population_lines",
     "latest_populations",

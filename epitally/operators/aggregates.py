@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from epitally.constants import LATE_AFTER_DAYS, WORLD
 from epitally.operators.filters import is_world
+from epitally.operators.joins import checked_broadcast
 
 
 def sum_by_location(df: DataFrame, measure: str, alias: str) -> DataFrame:
@@ -120,3 +121,39 @@ def world_check_by_date(daily: DataFrame) -> DataFrame:
             (F.col("world_deaths") - F.col("other_deaths")).alias("gap_deaths"),
         )
     )
+
+
+#: The columns of each level of ``case_totals_by_level``.
+LEVELS = {
+    "location_month": ("continent", "location", "month"),
+    "location": ("continent", "location"),
+    "continent_month": ("continent", "month"),
+    "continent": ("continent",),
+    "month": ("month",),
+    "all": (),
+}
+
+
+def case_totals_by_level(daily: DataFrame, continents: DataFrame) -> DataFrame:
+    """Case totals by continent, location and month, with all their subtotals.
+
+    ``continents`` has one row per location. World is left out, since it repeats
+    the cases of the others. Reports are summed by location and month first;
+    the subtotals are made from those few rows in one pass. ``level`` tells a
+    subtotal from a missing date, location or continent.
+    """
+    by_month = (
+        daily.where(F.coalesce(~is_world("location"), F.lit(True)))
+        .groupBy("location", month_start().alias("month"))
+        .agg(F.sum("new_cases").alias("cases"), F.count("*").alias("n"))
+    )
+    known = by_month.join(checked_broadcast(continents.select("location", "continent")), "location", "left")
+    columns = ("continent", "location", "month")
+    # A grouping id has a bit for every column that is summed over, the last column's lowest.
+    ids = {sum(1 << (2 - i) for i, c in enumerate(columns) if c not in kept): level for level, kept in LEVELS.items()}
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in ids.items() for x in pair]), F.grouping_id().cast("int"))
+    return (
+        known.groupingSets([[F.col(c) for c in kept] for kept in LEVELS.values()], *columns)
+        .agg(level.alias("level"), F.sum("cases").alias("total_cases"), F.sum("n").alias("reports"))
+        .select("level", *columns, "total_cases", "reports")
+    )

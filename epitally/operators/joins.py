@@ -10,7 +10,7 @@ location, never one per report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup broadcast to every task: about 20 MB of location rows.
@@ -51,3 +51,23 @@ def missing_population(
     """The totals ``join_population`` drops: locations with no population."""
     keys = populations.select("location")
     return totals.join(checked_broadcast(keys, bound_by=bound_by), "location", "left_anti")
+
+
+def join_population_as_of(series: DataFrame, registry: DataFrame) -> DataFrame:
+    """``series`` (location, date, ...) with the population that held in each date's year.
+
+    That is the location's figure of the latest ``population_year`` not after
+    the year; of several lines for a year, the last one counts. Dates before a
+    location's first figure are dropped. Figures for later years never change
+    earlier dates. Each figure holds until the next one's year, so the join
+    needs no comparison of all figures.
+    """
+    figures = registry.where("population is not null and location is not null").groupBy("location", "population_year")
+    by_year = Window.partitionBy("location").orderBy("population_year")
+    held = figures.agg(F.max_by("population", "line_no").alias("population")).withColumn(
+        "until_year", F.lead("population_year").over(by_year)
+    )
+    year = F.year("date")
+    holds = (F.col("population_year") <= year) & (F.col("until_year").isNull() | (year < F.col("until_year")))
+    joined = series.join(checked_broadcast(held.withColumnRenamed("location", "of"), bound_by=registry), (F.col("location") == F.col("of")) & holds)
+    return joined.drop("of", "until_year")

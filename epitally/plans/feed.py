@@ -314,7 +314,7 @@ SELECT location, population, population_year, continent, area_code, line_no FROM
 ) WHERE rn = 1
 """
 
-_CHECKED_REQUESTS_CTE = f"""
+CHECKED_REQUESTS_CTE = f"""
 parsed_requests AS (
   SELECT DISTINCT request_id, measure,
          {_lenient_date_sql("start_text")} AS start_date,
@@ -331,13 +331,13 @@ parsed_requests AS (
 )"""
 
 RANGE_REQUEST_CHECK_SQL = f"""
-WITH {_CHECKED_REQUESTS_CTE}
+WITH {CHECKED_REQUESTS_CTE}
 SELECT request_id, start_date, end_date, reason IS NULL AS accepted, reason
 FROM checked_requests
 """
 
 TOTALS_FOR_REQUESTS_SQL = f"""
-WITH {_CHECKED_REQUESTS_CTE}
+WITH {CHECKED_REQUESTS_CTE}
 SELECT r.request_id, r.measure, d.location,
        CAST(SUM(CASE WHEN r.measure = 'cases' THEN d.new_cases ELSE d.new_deaths END) AS BIGINT)
          AS total

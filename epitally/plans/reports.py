@@ -31,7 +31,9 @@ from epitally.operators import (
 from epitally.operators import missing_population as _without_population
 from epitally.operators import out_of_window_rows as _out_of_window
 from epitally.operators.filters import is_world
+from epitally.operators.spelling import similar_names
 from epitally.sources import daily_reports, populations
+from epitally.workspace import materialize
 
 
 def total_cases_by_location(daily: DataFrame, include_world: bool = True) -> DataFrame:
@@ -102,6 +104,16 @@ def missing_population(daily: DataFrame, regs: DataFrame) -> DataFrame:
     return _without_population(totals, latest_populations(regs), bound_by=regs)
 
 
+def misspelled_locations(daily: DataFrame, regs: DataFrame) -> DataFrame:
+    """Locations without a population whose name is one or two typing errors away from a registry name."""
+    registry = latest_populations(regs).select(F.col("location").alias("registry_location"), "population")
+    # Written first: the few totals are needed for the search and again for the result.
+    missing = materialize(missing_population(daily, regs), "missing-populations")
+    return similar_names(missing, registry).select(
+        "location", "registry_location", "distance", "total_cases", "population"
+    )
+
+
 def unreported_populations(daily: DataFrame, regs: DataFrame) -> DataFrame:
     """Registry locations that never appear in the feed under the same text."""
     reported = daily.filter(F.col("location").isNotNull()).select("location").distinct()
@@ -246,6 +258,10 @@ def run_missing_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_population(daily_reports(spark, tables_dir), populations(spark, tables_dir))
 
 
+def run_misspelled_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return misspelled_locations(daily_reports(spark, tables_dir), populations(spark, tables_dir))
+
+
 def run_unreported_populations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unreported_populations(daily_reports(spark, tables_dir), populations(spark, tables_dir))
 
@@ -280,7 +296,7 @@ latest_populations AS (
 )"""
 
 
-def _rate_sql(total: str, population: str) -> str:
+def rate_sql(total: str, population: str) -> str:
     return (
         f"CASE WHEN {population} = 0 THEN CAST({total} AS DOUBLE) * CAST('Infinity' AS DOUBLE) "
         f"ELSE CAST({total} AS DOUBLE) / {population} * 1000000 END"
@@ -327,7 +343,7 @@ totals AS (
   SELECT location, CAST(SUM(new_cases) AS BIGINT) AS total
   FROM daily_reports WHERE location IS NOT NULL GROUP BY location
 )
-SELECT t.location, {_rate_sql("t.total", "p.population")} AS cases_per_million
+SELECT t.location, {rate_sql("t.total", "p.population")} AS cases_per_million
 FROM totals t JOIN latest_populations p ON t.location = p.location
 """
 
@@ -337,7 +353,7 @@ totals AS (
   SELECT location, CAST(SUM(new_deaths) AS BIGINT) AS total
   FROM daily_reports WHERE location IS NOT NULL GROUP BY location
 )
-SELECT t.location, {_rate_sql("t.total", "p.population")} AS deaths_per_million
+SELECT t.location, {rate_sql("t.total", "p.population")} AS deaths_per_million
 FROM totals t JOIN latest_populations p ON t.location = p.location
 """
 
@@ -345,7 +361,7 @@ CASES_PER_MILLION_IN_WINDOW_SQL = f"""
 WITH {LATEST_POPULATIONS_CTE},
 totals AS ({TOTAL_CASES_BY_LOCATION_SQL})
 SELECT t.location, t.total_cases, p.population,
-       {_rate_sql("t.total_cases", "p.population")} AS cases_per_million
+       {rate_sql("t.total_cases", "p.population")} AS cases_per_million
 FROM totals t JOIN latest_populations p ON t.location = p.location
 """
 
@@ -399,7 +415,7 @@ totals AS (
   FROM daily_reports WHERE location IS NOT NULL GROUP BY location
 )
 SELECT t.location, t.window_cases, t.range_deaths, t.all_cases, p.population,
-       CASE WHEN p.population IS NOT NULL THEN {_rate_sql("t.all_cases", "p.population")} END
+       CASE WHEN p.population IS NOT NULL THEN {rate_sql("t.all_cases", "p.population")} END
          AS cases_per_million
 FROM totals t LEFT JOIN latest_populations p ON t.location = p.location
 """

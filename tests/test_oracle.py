@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from epitally.plans import audits, feed, history, jobs, reports, series, storage, streams
+from epitally.plans import audits, breakdowns, curves, feed, history, jobs, reports, requests, series, storage, streams
 from tests.helpers import rows_of, rows_sql
 
-MODULES = (reports, audits, series, history, feed, jobs, storage, streams)
+MODULES = (reports, audits, series, history, breakdowns, curves, requests, feed, jobs, storage, streams)
 # Least-squares fits sum doubles in an order that depends on partitioning, so
 # they agree with the SQL only to rounding; tests/test_series.py compares them
 # with a tolerance.
