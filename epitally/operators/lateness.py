@@ -144,7 +144,11 @@ def forecast_backtest(
         "known-at-cutoffs",
     )
     keys = ["cutoff", "location"]
-    forecast = case_forecast(known, keys=keys).groupBy(*keys).agg(F.sum("forecast_cases").alias("forecast_cases"))
+    # A series ends at its cutoff, with empty days if the location fell silent
+    # before, or the forecast would be for an earlier week.
+    ends = known.select(*keys, F.col("cutoff").alias("date"), F.lit(0).cast("long").alias("cases")).distinct()
+    until_cutoff = known.unionByName(ends).groupBy(*keys, "date").agg(F.sum("cases").alias("cases"))
+    forecast = case_forecast(until_cutoff, keys=keys).groupBy(*keys).agg(F.sum("forecast_cases").alias("forecast_cases"))
     last_week = F.when(F.col("date") > F.date_sub("cutoff", 7), F.col("cases"))
     baseline = known.groupBy(*keys).agg(F.coalesce(F.sum(last_week), F.lit(0)).alias("baseline_cases"))
     # A day belongs to the week after exactly one cutoff.

@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.sinks.clustered import read_clustered_reports, store_clustered_reports
 from epitally.sinks.merge import applied_batches, merge_arrivals, read_totals
 from epitally.sinks.partitioned import read_stored_reports, store_reports_by_date
 from epitally.sources import daily_reports
@@ -22,6 +23,13 @@ def run_store_reports_by_date(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_stored_reports(spark, path, daily.schema)
 
 
+def run_clustered_report_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the feed by date and location in a new work folder and read the table back."""
+    path = work_path(spark, "clustered-reports")
+    store_clustered_reports(daily_reports(spark, tables_dir), path)
+    return read_clustered_reports(spark, path)
+
+
 def apply_arrival_days(
     spark: SparkSession, table_path: str, daily: DataFrame, through: _dt.date | None = None
 ) -> int:

@@ -28,6 +28,7 @@ from epitally.streaming import (
     read_ingested,
     world_check_updates,
 )
+from epitally.streaming.silence import current_silences, watch_silences
 from epitally.sources import table_path
 from epitally.workspace import work_path
 
@@ -96,6 +97,12 @@ def stream_on_time_series(spark: SparkSession, source: str, work: str) -> DataFr
     return latest_on_time_series(spark, f"{work}/out")
 
 
+def stream_silences(spark: SparkSession, source: str, work: str) -> DataFrame:
+    """Stream ``source`` into alerts for silent locations; return them as they stand."""
+    watch_silences(file_stream(spark, source), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return current_silences(spark, f"{work}/out")
+
+
 def stream_line_ingest(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Ingest the feed-line files at ``source``; return the typed table."""
     query = ingest_line_stream(
@@ -128,6 +135,10 @@ def run_streaming_daily_series_on_time(spark: SparkSession, tables_dir: str) ->
     ).drop("is_final")
 
 
+def run_silent_location_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_silences(spark, table_path(tables_dir, "daily_reports"), work_path(spark, "silences"))
+
+
 def run_streaming_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_line_ingest(
         spark, table_path(tables_dir, "report_lines"), work_path(spark, "streaming_ingest")
@@ -149,3 +160,16 @@ SELECT location, date,
        COUNT(*) FILTER (WHERE late) AS late_reports
 FROM r GROUP BY location, date
 """
+
+SILENT_LOCATION_ALERTS_SQL = """
+WITH arrivals AS (
+  SELECT DISTINCT lower(trim(nfc_normalize(location))) AS location, reported_at
+  FROM daily_reports WHERE location IS NOT NULL
+), pauses AS (
+  SELECT location, reported_at AS silent_from,
+         lead(reported_at) OVER (PARTITION BY location ORDER BY reported_at) AS silent_until
+  FROM arrivals
+)
+SELECT * FROM pauses
+WHERE COALESCE(silent_until, (SELECT MAX(reported_at) FROM arrivals)) > silent_from + INTERVAL 72 HOUR
+"""

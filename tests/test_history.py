@@ -111,6 +111,16 @@ def test_backtest_uses_what_was_known(spark):
     assert first.forecast_cases > 0
 
 
+def test_backtest_forecasts_the_week_after_the_cutoff(spark):
+    days = [str(dt.date(2020, 1, 2) + dt.timedelta(n)) for n in range(7)]
+    result = forecast_backtest(_reports(spark, *[(d, "A", 70, d) for d in days]), last="2020-01-22")
+    found = {str(r.cutoff): r for r in result.collect()}
+    assert [found[c].baseline_cases for c in ("2020-01-08", "2020-01-15", "2020-01-22")] == [490, 0, 0]
+    # Silent for a week or two: nothing is expected of the week after.
+    assert found["2020-01-08"].forecast_cases > 400
+    assert (found["2020-01-15"].forecast_cases, found["2020-01-22"].forecast_cases) == (0, 0)
+
+
 LINES = {
     '2020-02-01,"Ay, Isle of",5,1,9,9': ("Ay, Isle of", 5, 1),
     "2020-02-01,A, 12 ,0.00,1,1": ("A", 12, 0),
