@@ -4,7 +4,9 @@ Documents are compared with items through windows as long as an item.
 
 1. A window that is similar enough shares at least one shingle with its item.
    Shared shingles therefore show where windows have to be taken, and how they
-   lie on the item; a run of shared shingles gives one window.
+   lie on the item. A run of shared shingles gives one window; where words were
+   added or dropped between two runs, the best one may lie between theirs, so
+   all of these are taken.
 2. Every window gets a SimHash: 128 bits of which similar word sequences share
    most. The fingerprint is cut into blocks. Within the search radius, at
    least one block is within its share of the radius, so an index of the
@@ -18,7 +20,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.workspace import materialize
@@ -103,8 +105,10 @@ def find_benchmark_items(
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns
     distinct ``doc_id``, ``item_id``, ``first_word`` (position of the window,
-    from 0), ``n_words`` and ``similarity``. An item with fewer words than a
-    shingle is one shingle as a whole. Null and blank texts match nothing.
+    from 0), ``n_words`` and ``similarity``. A window has as many words as its
+    item, less those by which the item overhangs the text. An item with fewer
+    words than a shingle is one shingle as a whole. Null and blank texts match
+    nothing.
     """
     items = materialize(
         benchmark.select("item_id", _words(F.col("text")).alias("item_words"))
@@ -115,12 +119,13 @@ def find_benchmark_items(
     )
     sizes = sorted(r[0] for r in items.select(F.least(F.size("item_words"), F.lit(shingle_words))).distinct().collect())
     texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    found = [_windows(texts, items, size, shingle_words) for size in sizes]
+    found = [_alignments(texts, items, size, shingle_words) for size in sizes]
     if not found:
         return docs.select("doc_id", F.lit(None).cast("long").alias("item_id")).where("false").selectExpr(
             "doc_id", "item_id", "0 as first_word", "0 as n_words", "0d as similarity"
         )
-    windows = materialize(reduce(DataFrame.unionByName, found).distinct(), "windows")
+    aligned = materialize(reduce(DataFrame.unionByName, found).distinct(), "alignments")
+    windows = materialize(_windows(docs, aligned, 1 - similarity).distinct(), "windows")
     printed = materialize(
         windows.withColumn("shingles", _shingles(F.col("window"), shingle_words)).withColumn(
             "print", _fingerprint(F.col("shingles"))
@@ -139,8 +144,31 @@ def find_benchmark_items(
     )
 
 
-def _windows(texts: DataFrame, items: DataFrame, size: int, shingle_words: int) -> DataFrame:
-    """Item-sized windows of ``texts`` around runs of shingles shared with an item."""
+def _windows(docs: DataFrame, aligned: DataFrame, change: float) -> DataFrame:
+    """The words of ``docs`` on which an item lies as ``aligned`` says, or between two such places.
+
+    Windows in which more than the share ``change`` of the words was added
+    between two runs are not similar enough.
+    """
+    order = Window.partitionBy("of", "item_size").orderBy("start")
+    near = F.col("following") - F.col("start") <= F.ceil(F.col("item_size") * (change / (1 - change)))
+    last = F.when(near, F.col("following") - 1).otherwise(F.col("start"))
+    tried = aligned.withColumn("following", F.lead("start").over(order)).select(
+        "of", "item_size", F.explode(F.sequence("start", last)).alias("start")
+    )
+    # Only texts that share a shingle are split again.
+    known = docs.select("doc_id", "text").join(aligned.select("of").distinct(), F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
+    words = known.select("doc_id", _words(F.col("text")).alias("words"))
+    first = F.greatest("start", F.lit(0))
+    window = F.slice("words", first + 1, F.col("start") + F.col("item_size") - first)
+    return words.join(tried, F.col("doc_id").eqNullSafe(F.col("of"))).select("doc_id", first.alias("first_word"), window.alias("window"))
+
+
+def _alignments(texts: DataFrame, items: DataFrame, size: int, shingle_words: int) -> DataFrame:
+    """Where items' beginnings would lie in ``texts`` by the runs of shingles that they share.
+
+    ``of`` (doc_id), ``item_size`` and ``start``, which is negative if the text begins inside the item.
+    """
     fitting = items.where(F.least(F.size("item_words"), F.lit(shingle_words)) == size)
     places = fitting.select(
         "item_words", F.explode(F.sequence(F.lit(0), F.size("item_words") - size)).alias("offset")
@@ -163,9 +191,4 @@ def _windows(texts: DataFrame, items: DataFrame, size: int, shingle_words: int)
         # Where the words before are equal too, the run began earlier.
         .where(at.isNotNull() & F.coalesce(before != F.col("word_before"), F.lit(True)))
     )
-    first = F.greatest(at - F.col("offset"), F.lit(0))
-    return starts.select(
-        "doc_id",
-        first.alias("first_word"),
-        F.slice("words", first + 1, F.col("item_size") - F.greatest(F.col("offset") - at, F.lit(0))).alias("window"),
-    )
+    return starts.select(F.col("doc_id").alias("of"), "item_size", (at - F.col("offset")).alias("start"))

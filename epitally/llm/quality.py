@@ -28,6 +28,9 @@ OPENINGS = (4, 5)
 #: Weight of the penalty on the classifier's weights.
 RIDGE = 0.05
 
+#: Text bytes that are looked at together.
+_PART_BYTES = 1 << 20
+
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#$%&*+/<=>@\\^_`{|}~[]")] = True
 
@@ -65,17 +68,30 @@ def _presence(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in runs of bounded size, so that words are held for a few texts only."""
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    return (part.column(0) for part in in_parts([batch], 0, _PART_BYTES))
+
+
 def _telling_terms(texts: pa.Array, bad: np.ndarray) -> np.ndarray:
     """The terms whose presence says most about badness, sorted."""
     share = bad.mean() if len(bad) else 0.5
-    terms, surprises = [], []
-    for found, owner in _terms(texts):
-        order = np.lexsort((owner, found))
-        found, owner = found[order], owner[order]
-        new = np.ones(len(found), dtype=bool)
-        new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
-        words, at, seen = np.unique(found[new], return_inverse=True, return_counts=True)
-        hits = np.bincount(at, weights=bad[owner[new]], minlength=len(words))
+    counted, done = [[] for _ in (None, *OPENINGS)], 0
+    for part in _parts(texts):
+        marks, done = bad[done : done + len(part)], done + len(part)
+        for counts, (found, owner) in zip(counted, _terms(part), strict=True):
+            order = np.lexsort((owner, found))
+            found, owner = found[order], owner[order]
+            new = np.ones(len(found), dtype=bool)
+            new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+            words, at, seen = np.unique(found[new], return_inverse=True, return_counts=True)
+            counts.append((words, seen, np.bincount(at, weights=marks[owner[new]], minlength=len(words))))
+    terms, surprises = [np.zeros(0, dtype=np.uint64)], [np.zeros(0)]
+    for counts in filter(None, counted):
+        words, seen, hits = map(np.concatenate, zip(*counts, strict=True))
+        words, at = np.unique(words, return_inverse=True)
+        seen, hits = np.bincount(at, weights=seen), np.bincount(at, weights=hits)
         surprise = np.abs(hits - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
         often = seen >= 5
         terms.append(words[often])
@@ -105,10 +121,14 @@ def train_classifier(texts: pa.Array, bad: np.ndarray) -> TextClassifier:
     A penalty on the weights keeps rare terms small. Without texts every text is even odds.
     """
     chosen = _telling_terms(texts, bad)
-    shape = _shape(texts)
+    shape = np.concatenate([np.zeros((0, 3)), *map(_shape, _parts(texts))])
     mean = shape.mean(0) if len(texts) else np.zeros(3)
     spread = shape.std(0) + 1e-6 if len(texts) else np.ones(3)
-    rows = np.hstack([_presence(texts, chosen), (shape - mean) / spread, np.ones((len(texts), 1))])
+    rows, done = np.ones((len(texts), len(chosen) + 4)), 0
+    for part in _parts(texts):
+        rows[done : done + len(part), : len(chosen)] = _presence(part, chosen)
+        done += len(part)
+    rows[:, len(chosen) : -1] = (shape - mean) / spread
     weights, ridge = np.zeros(rows.shape[1]), np.full(rows.shape[1], RIDGE)
     for _ in range(25):
         guess = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
@@ -163,8 +183,7 @@ def text_log_odds(text: Column, classifier: TextClassifier) -> Column:
 
     @F.arrow_udf("double")
     def judge(texts: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
-        return pa.array(np.concatenate([np.zeros(0), *[classifier.log_odds(b.column(0)) for b in in_parts([batch], 0)]]))
+        return pa.array(np.concatenate([np.zeros(0), *map(classifier.log_odds, _parts(texts))]))
 
     return judge(F.coalesce(text, F.lit("")))
 
