@@ -260,9 +260,16 @@ def cases_range_job(
 
 
 def read_population_file(spark: SparkSession, path: str) -> DataFrame:
-    """Population file lines as (line_no, value): a Parquet line table or a text file."""
+    """Population file lines as (line_no, value): a Parquet line table or a text file.
+
+    Of a location's lines the last one counts, which several files would leave
+    open, so a folder or wild card may name only one.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select("line_no", "value")
+    files = spark.read.text(path).inputFiles()
+    if len(files) > 1:
+        raise ValueError(f"{path!r} names {len(files)} population files; give one")
     return scan_lines(spark, path).select("line_no", "value")
 
 

@@ -241,3 +241,12 @@ def test_command_line_rates_job(spark, scratch):
     assert "Vatican" not in "".join(_output_lines(out))
     assert "Beta d'Or (North)\t8652.65760197775" in _output_lines(out)
     assert os.path.isdir(os.path.join(scratch, "bad"))
+
+
+def test_several_population_files_are_refused(spark, scratch):
+    for name in ("a", "b"):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write("head\nx,Alpha,x,x,5\n")
+    assert jobs.read_population_file(spark, f"{scratch}/a.csv").count() == 2
+    with pytest.raises(ValueError, match="2 population files"):
+        jobs.read_population_file(spark, scratch)
