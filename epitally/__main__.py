@@ -4,11 +4,14 @@
     python -m epitally deaths-job INPUT START END OUTPUT
     python -m epitally cases-range-job INPUT START END OUTPUT
     python -m epitally rates-job INPUT POPULATIONS OUTPUT
+    python -m epitally refresh-cases INPUT STORE OUTPUT
 
 INPUT is a file, folder or glob of feed files (or an archived Parquet line
 table); OUTPUT is replaced by one sorted ``location<TAB>value`` file, and the
 lines a job cannot use go to ``OUTPUT.quarantine`` (override with
-``--quarantine``). A rejected date range exits with status 2 before anything
+``--quarantine``). ``refresh-cases`` writes the totals of ``cases-job``, but reads
+only feed files that changed since its last run; it keeps each file's share, and
+the lines it cannot use, at STORE. A rejected date range exits with status 2 before anything
 is read or written.
 """
 
@@ -20,7 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from epitally.operators import RangeRejected
-from epitally.plans import jobs
+from epitally.plans import jobs, shares
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,6 +48,10 @@ def _parser() -> argparse.ArgumentParser:
     rates.add_argument("output")
     for p in sub.choices.values():
         p.add_argument("--quarantine", default=None, help="quarantine folder")
+    refresh = sub.add_parser("refresh-cases", help="cases per location, reading only changed feed files")
+    refresh.add_argument("input")
+    refresh.add_argument("store")
+    refresh.add_argument("output")
     return parser
 
 
@@ -60,6 +67,9 @@ def main(argv: list[str] | None = None) -> int:
             jobs.cases_range_job(
                 spark, args.input, args.start, args.end, args.output, args.quarantine
             )
+        elif args.job == "refresh-cases":
+            shares.refresh_shares(spark, args.input, args.store)
+            shares.publish_totals(spark, args.store, args.output)
         else:
             jobs.rates_job(spark, args.input, args.populations, args.output, args.quarantine)
     except RangeRejected as err:

@@ -30,6 +30,7 @@ from epitally.functions import date_parts, field, plain_date, rolled_date, stric
 from epitally.functions.fields import without_trailing_commas
 from epitally.operators.compute import with_computed
 from epitally.operators.filters import date_between, is_world
+from epitally.workspace import materialize
 
 REPORT_FIELDS = 4
 TYPED_COLUMNS = ("line_id", "file_name", "line_no", "date", "location", "new_cases", "new_deaths")
@@ -218,11 +219,18 @@ def quarantine_report(lines: DataFrame) -> DataFrame:
         return F.when(breaks, F.struct(F.lit(job).alias("job"), reason.alias("reason")))
 
     entries = F.array_compact(F.array(*[broken(job, *rules) for job, rules in jobs.items()]))
-    rows = classify_report_lines(lines).select(*LINE_COLUMNS, F.inline(entries))
-    per_file = rows.groupBy("job", "file_name").agg(F.count(F.lit(1)).alias("job_quarantined"))
-    audit = feed_file_audit(lines).select(
-        "file_name", F.col("lines").alias("file_lines"), F.col("quarantined_lines").alias("file_quarantined")
+    unparsed = ~F.col("is_header") & ~parsed_ok()
+    # Lines are parsed once; only the faulty ones are kept for the steps below.
+    faulty = materialize(
+        classify_report_lines(lines)
+        .select(*LINE_COLUMNS, entries.alias("entries"), F.coalesce(unparsed, F.lit(False)).alias("unparsed"))
+        .where((F.size("entries") > 0) | F.col("unparsed")),
+        "faulty-lines",
     )
-    return rows.join(per_file.join(audit, "file_name"), ["job", "file_name"]).select(
+    rows = faulty.select(*LINE_COLUMNS, F.inline("entries"))
+    per_job = rows.groupBy("job", "file_name").agg(F.count("*").alias("job_quarantined"))
+    per_file = faulty.groupBy("file_name").agg(F.count_if("unparsed").alias("file_quarantined"))
+    sizes = lines.groupBy("file_name").agg(F.count("*").alias("file_lines"))
+    return rows.join(per_job.join(per_file.join(sizes, "file_name"), "file_name"), ["job", "file_name"]).select(
         "job", "file_name", "line_id", "line_no", "value", "reason", "job_quarantined", "file_lines", "file_quarantined"
     )

@@ -27,6 +27,8 @@ rows) and the quarantine, whose lines are numbered from the split counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,15 +73,21 @@ def _quarantine_path(output_path: str, quarantine_path: str | None) -> str:
     return quarantine_path or f"{output_path.rstrip('/')}.quarantine"
 
 
-def classified_feed(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+def classified_feed(
+    spark: SparkSession, path: str, files: Sequence[str] | None = None
+) -> tuple[DataFrame, bool]:
     """Classified feed lines and whether their line numbers are still unknown.
 
+    With ``files``, only lines of the feed files with these names are read.
+
     An archived line table already numbers its lines. Text files are read
     once without numbers; the jobs number only the lines they quarantine.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return classify_report_lines(read_feed_lines(spark, path)), False
-    raw = scan_unnumbered_lines(spark, path).withColumn("line_no", F.lit(None).cast("bigint"))
+        lines = read_feed_lines(spark, path)
+        lines = lines if files is None else lines.where(F.col("file_name").isin(*files))
+        return classify_report_lines(lines), False
+    raw = scan_unnumbered_lines(spark, path, files).withColumn("line_no", F.lit(None).cast("bigint"))
     return classify_report_lines(raw, carry=("split_start",)), True
 
 
@@ -105,9 +113,13 @@ def totals_and_quarantine(
     measure: str,
     name: str,
     number_later: bool = False,
+    by_file: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(per-location totals, quarantined lines) from one pass over the lines.
 
+    With ``by_file``, the totals are per ``file_name`` and location, and say
+    how many ``lines`` each of them sums.
+
     Every line becomes at most two rows of one aggregation: a counted line
     adds its measure to its location's key, a breaking line is keyed by its
     own line id and comes out unchanged, and - when line numbers are still
@@ -118,6 +130,7 @@ def totals_and_quarantine(
     numbered from the split counts. The feed itself is read once.
     """
     split_start = F.col("split_start") if number_later else F.lit(None)
+    of_file = {"k_file": F.col("file_name")} if by_file else {}
     main = F.when(
         breaks,
         _entry(
@@ -125,7 +138,7 @@ def totals_and_quarantine(
             file_name=F.col("file_name"), split_start=split_start,
             value=F.col("value"), line_no=F.col("line_no"),
         ),
-    ).when(counted, _entry(COUNTED, k_location=F.col("location"), measure=F.col(measure)))
+    ).when(counted, _entry(COUNTED, k_location=F.col("location"), measure=F.col(measure), **of_file))
     entries = [main]
     if number_later:
         entries.append(
@@ -141,7 +154,8 @@ def totals_and_quarantine(
         F.count(F.lit(1)).alias("lines"),
     )
     both = materialize(grouped, "job-totals-and-quarantine")
-    totals = both.filter(F.col("kind") == COUNTED).select(F.col("k_location").alias("location"), name)
+    of_file = [F.col("k_file").alias("file_name"), "lines"] if by_file else []
+    totals = both.filter(F.col("kind") == COUNTED).select(F.col("k_location").alias("location"), name, *of_file)
     bad = both.filter(F.col("kind") == QUARANTINED)
     if number_later:
         splits = both.filter(F.col("kind") == SPLIT).select(

@@ -19,6 +19,7 @@ from epitally.plans.audits import WORLD_CHECK_BY_DATE_SQL as STREAMING_WORLD_CHE
 from epitally.plans.feed import PARSE_REPORT_LINES_SQL as STREAMING_LINE_INGEST_SQL
 from epitally.plans.reports import TOTAL_CASES_BY_LOCATION_SQL as STREAMING_CASES_BY_LOCATION_SQL
 from epitally.streaming import (
+    batch_writer,
     ingest_line_stream,
     latest_on_time_series,
     latest_rows,
@@ -73,7 +74,8 @@ def file_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
 def stream_location_totals(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Stream ``source`` into running window totals; return the latest per location."""
     query = publish_batches(
-        location_totals_updates(file_stream(spark, source)), f"{work}/out", f"{work}/checkpoint"
+        location_totals_updates(file_stream(spark, source)), f"{work}/out", f"{work}/checkpoint",
+        writer=batch_writer(f"{work}/out", ["location"]),
     )
     query.awaitTermination()
     return latest_rows(spark, f"{work}/out", ["location"], ["total_cases"])
@@ -82,7 +84,8 @@ def stream_location_totals(spark: SparkSession, source: str, work: str) -> DataF
 def stream_world_check(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Stream ``source`` into the per-day World check; return the latest per date."""
     query = publish_batches(
-        world_check_updates(file_stream(spark, source)), f"{work}/out", f"{work}/checkpoint"
+        world_check_updates(file_stream(spark, source)), f"{work}/out", f"{work}/checkpoint",
+        writer=batch_writer(f"{work}/out", ["date"]),
     )
     query.awaitTermination()
     return latest_rows(spark, f"{work}/out", ["date"], list(WORLD_CHECK_VALUES))
@@ -91,7 +94,8 @@ def stream_world_check(spark: SparkSession, source: str, work: str) -> DataFrame
 def stream_on_time_series(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Stream ``source`` into the on-time series; return its latest state."""
     query = publish_batches(
-        on_time_series_updates(file_stream(spark, source)), f"{work}/out", f"{work}/checkpoint"
+        on_time_series_updates(file_stream(spark, source)), f"{work}/out", f"{work}/checkpoint",
+        writer=batch_writer(f"{work}/out", ["location", "date"]),
     )
     query.awaitTermination()
     return latest_on_time_series(spark, f"{work}/out")

@@ -41,6 +41,12 @@ def latest_version(spark: SparkSession, table_path: str) -> int | None:
     row = commits.agg(F.max("version").alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])
 
+def commit_version(spark: SparkSession, table_path: str, version: int) -> None:
+    """Make ``version`` the one that readers see; call it after all else is written."""
+    spark.range(1).select(F.lit(1).cast("long").alias("committed")).write.mode("overwrite").parquet(
+        f"{table_path}/commits/version={version}"
+    )
+
 def read_totals(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The latest committed snapshot, None if the table has none yet."""
     version = latest_version(spark, table_path)
@@ -101,7 +107,5 @@ def merge_arrivals(
     nxt = 0 if version is None else version + 1
     table.write.mode("overwrite").parquet(f"{table_path}/snapshots/version={nxt}")
     new_days.write.mode("overwrite").parquet(f"{table_path}/applied/version={nxt}")
-    spark.range(1).select(F.lit(1).cast("long").alias("committed")).write.mode("overwrite").parquet(
-        f"{table_path}/commits/version={nxt}"
-    )
+    commit_version(spark, table_path, nxt)
     return nxt

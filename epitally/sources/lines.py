@@ -23,6 +23,8 @@ totals and number just those lines (see ``plans.jobs``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,18 +34,21 @@ from epitally.workspace import materialize
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "value")
 
 
-def scan_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_unnumbered_lines(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
     """Lines of the text files at ``path`` as (line_id, file_name, split_start, value).
 
+    With ``files``, only those with these names are opened.
+
     ``line_id`` increases along each task's lines and is unique within one
     scan; with ``split_offsets`` it gives line numbers (``number_lines``).
     Files are read as UTF-8; lines end at ``\\n``, ``\\r\\n`` or ``\\r``,
     which are not part of ``value``.
     """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    if files is not None:
+        text = text.where(F.col("_metadata.file_path").isin(*files))
     return (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
+        text.select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),

@@ -15,10 +15,11 @@ restarts.
 
 from epitally.streaming.ingest import ingest_line_stream, read_ingested, text_feed_stream
 from epitally.streaming.on_time import latest_on_time_series, on_time_series_updates
-from epitally.streaming.publish import latest_rows, publish_batches, read_published
+from epitally.streaming.publish import batch_writer, latest_rows, publish_batches, read_published
 from epitally.streaming.totals import location_totals_updates, world_check_updates
 
 __all__ = [
+    "batch_writer",
     "ingest_line_stream",
     "latest_on_time_series",
     "latest_rows",

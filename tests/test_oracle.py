@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from epitally.plans import audits, breakdowns, curves, feed, history, jobs, reports, requests, series, storage, streams
+from epitally.plans import audits, breakdowns, curves, feed, history, jobs, reports, requests, series, shares, storage, streams
 from tests.helpers import rows_of, rows_sql
 
 MODULES = (reports, audits, series, history, breakdowns, curves, requests, feed, jobs, storage, streams)

@@ -17,7 +17,8 @@ from epitally.plans.audits import world_check_by_date
 from epitally.sinks.merge import latest_version, merge_arrivals, read_totals
 from epitally.sinks.partitioned import read_stored_reports, store_reports_by_date
 from epitally.sources import daily_reports, report_lines
-from epitally.streaming import location_totals_updates, publish_batches, latest_rows
+from epitally.streaming import batch_writer, latest_rows, location_totals_updates, publish_batches
+from epitally.streaming.publish import last_snapshot
 from tests.helpers import rows_of
 
 
@@ -109,6 +110,27 @@ def test_streaming_totals_survive_restart(spark, small_tables, scratch):
     assert spark.read.parquet(f"{work}/out").select("batch_id").distinct().count() == 4
 
 
+def test_reading_starts_from_the_last_whole_snapshot(spark, scratch):
+    out = os.path.join(scratch, "out")
+    write = batch_writer(out, ["location"], snapshot_every=3)
+    # Made-up updates: batch n changes one location and adds another.
+    batches = [[("Alpha", n), (f"L{n}", n)] for n in range(8)]
+    expected = {}
+    for n, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "location string, total_cases long"), n)
+        expected |= dict(rows)
+        # The snapshot of this very batch may still be half written, so it isn't used yet.
+        assert last_snapshot(spark, out) == (None if n < 4 else 3 if n < 7 else 6)
+        assert dict(latest_rows(spark, out, ["location"], ["total_cases"]).collect()) == expected
+    write(spark.createDataFrame(batches[7], "location string, total_cases long"), 7)
+    latest = latest_rows(spark, out, ["location"], ["total_cases"])
+    assert dict(latest.collect()) == expected
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        latest.explain()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan.getvalue()
+
+
 def test_streaming_world_check_and_on_time_series(spark, small_tables, scratch):
     daily = daily_reports(spark, small_tables)
     parts = _split_into_files(spark, daily, os.path.join(scratch, "staged"), 3, "report_id")
