@@ -20,7 +20,7 @@ from epitally.llm.nearest_vectors import highest_inner_products
 from epitally.llm.piece_encoding import encode_with_offsets
 from epitally.llm.quality import judge_documents, text_log_odds, train_on_labels
 from epitally.llm.repeated_passages import remove_repeated_passages
-from epitally.llm.secret_ledger import RULES, scan_documents
+from epitally.llm.secret_ledger import RULES, scan_documents, scan_with_ledger
 
 SHARDS = 40
 
@@ -49,9 +49,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's secrets: counts by kind and their spans."""
-    found = scan_documents(_table(spark, tables_dir, "documents"))
+def document_secrets(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Every document's secrets: counts by kind and their spans.
+
+    With ``ledger_path``, findings are kept there, and later runs scan only new texts.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    found = scan_with_ledger(docs, ledger_path) if ledger_path else scan_documents(docs)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from epitally.workspace import materialize
 
@@ -108,11 +109,30 @@ def secrets_by_document(docs: DataFrame, ledger: DataFrame, version: str = RULES
 
 
 def scan_documents(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """Scan what is new in ``docs`` and return the findings of every row."""
+    """Scan what is new in ``docs`` and return the findings of every row; an empty table has none."""
     new = materialize(scan_new(docs, ledger), "secret-findings")
     return secrets_by_document(docs, new if ledger is None else ledger.unionByName(new))
 
 
+def scan_with_ledger(docs: DataFrame, path: str, version: str = RULES_VERSION) -> DataFrame:
+    """Like ``scan_documents``, with a ledger that is kept at ``path`` from run to run.
+
+    Only content that no earlier run has scanned under this ``version`` is
+    scanned; it is then added to the ledger. A run that breaks off adds nothing
+    twice, as the next one scans what is missing. One run may write at a time.
+    An empty table leaves the ledger as it is.
+    """
+    spark = docs.sparkSession
+    try:
+        ledger = spark.read.parquet(path)
+    except AnalysisException:
+        ledger = None
+    new = materialize(scan_new(docs, ledger, version), "secret-findings")
+    if ledger is None or not new.isEmpty():
+        new.write.mode("append").parquet(path)
+    return secrets_by_document(docs, spark.read.parquet(path), version)
+
+
 def masked(text: Column, findings: Column) -> Column:
     """``text`` with every finding replaced by its kind in brackets.
 
