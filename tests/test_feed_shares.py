@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from epitally.__main__ import main
 from epitally.plans import jobs, shares
 from tests.fixtures import FEED_TEXT
 from tests.helpers import rows_of
@@ -91,3 +92,13 @@ def test_line_tables_and_an_empty_one(spark, scratch):
     assert shares.refresh_shares(spark, path, store) == 1
     assert rows_of(shares.current_shares(spark, store)) == [("a", "Alpha", 5, 1), ("b", "Beta", 7, 1)]
     assert spark.read.parquet(f"{store}/shares").where("version = 1").count() == 1
+
+
+def test_command_reads_changed_files_and_publishes(spark, scratch):
+    feed, store, output = (os.path.join(scratch, name) for name in ("feed", "store", "output"))
+    os.makedirs(feed)
+    _deliver(feed, "a.csv", "2020-02-01,Alpha,5,0\n")
+    assert main(["refresh-cases", feed, store, output]) == 0
+    _deliver(feed, "b.csv", "2020-02-01,Alpha,6,0\n")
+    assert main(["refresh-cases", feed, store, output]) == 0
+    assert [r.value for r in spark.read.text(output).collect()] == ["Alpha\t11"]
