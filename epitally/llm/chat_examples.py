@@ -1,11 +1,10 @@
 """Turning conversations into training examples, one for each assistant reply.
 
-A conversation is written once as marked turns. Example ``n`` is the written
-text up to the end of the n-th reply: all earlier turns are its context, and
-only that reply is trained on. As each example begins with the one before it,
-a row holds just what it adds, with offsets into the whole; the table grows
-with the turns, not with their square. ``with_context`` spells examples out
-for readers that want whole strings.
+A conversation is written as marked turns. Example ``n`` is the written text
+up to the end of the n-th reply: all earlier turns are its context, and only
+that reply is trained on. Every example is a whole text of its own, so their
+size grows with the square of a conversation's length. Sorts and shuffles only
+move what each example adds to the one before it.
 
 Markers that occur inside texts get a backslash after their first character,
 which ``unescaped`` takes off again.
@@ -40,11 +39,12 @@ def _joined(order: str, value: str) -> Column:
 def prefix_examples(turns: DataFrame) -> DataFrame:
     """One row per assistant turn of ``turns`` (conv_id, turn, role, text).
 
-    ``conv_id``, ``example`` (from 0), ``start`` (characters of context that the
-    examples before it hold), ``added`` (the text from there on), ``loss_start``
-    and ``loss_end`` (the reply, in characters of the whole example). Turns
-    after the last reply make a row without a loss span, so that nothing of the
-    conversation is missing.
+    ``conv_id``, ``example`` (from 0), ``formatted`` (the whole example: all turns
+    up to the reply), ``loss_start`` and ``loss_end`` (the reply, in characters of
+    ``formatted``), ``start`` (characters that the example before it holds too),
+    ``added`` (the text from there on) and ``last`` (it holds the whole
+    conversation). Turns after the last reply make a row without a loss span, so
+    that nothing of the conversation is missing.
 
     Turns are ordered by turn, role and text; repeated rows are turns of their
     own. A null role or text is an empty one; rows without a conv_id form one
@@ -70,34 +70,42 @@ def prefix_examples(turns: DataFrame) -> DataFrame:
     )
     reply_start = F.max(F.when(F.col("is_reply"), F.col("start") + F.col("head_size")))
     reply_size = F.max(F.when(F.col("is_reply"), F.col("body_size")))
-    return placed.groupBy("conv_id", "example").agg(
+    additions = placed.groupBy("conv_id", "example").agg(
         F.min("start").alias("start"),
         _joined("place", "written").alias("added"),
         reply_start.alias("loss_start"),
         (reply_start + reply_size).alias("loss_end"),
     )
+    return with_context(additions)
 
 
 def with_context(examples: DataFrame) -> DataFrame:
-    """Add ``formatted``, the whole text of each example, context included.
-
-    Its size grows with the square of a conversation's length; use it on what
-    a reader is about to take.
-    """
-    so_far = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, 0)
-    return examples.withColumn("formatted", F.array_join(F.collect_list("added").over(so_far), ""))
+    """Put ``added`` of each example after that of all earlier ones: ``formatted``, and ``last``."""
+    in_order = Window.partitionBy("conv_id").orderBy("example")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return examples.withColumns(
+        {
+            "formatted": F.array_join(F.collect_list("added").over(so_far), ""),
+            "last": F.lead("example").over(in_order).isNull(),
+        }
+    )
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """The conversations that ``prefix_examples`` has written, from its output alone.
+    """The conversations that ``prefix_examples`` has written, from its whole examples alone.
 
     ``conv_id``, ``turns`` (array of role and text), ``replies`` (all text under
     loss spans, unescaped, in order) and ``formatted`` (the written text).
     """
-    reply = F.expr("substring(added, loss_start - start + 1, loss_end - loss_start)")
-    whole = examples.withColumn("reply", F.coalesce(unescaped(reply), F.lit(""))).groupBy("conv_id").agg(
-        _joined("example", "added").alias("formatted"), _joined("example", "reply").alias("replies")
+    reply = F.expr("substring(formatted, loss_start + 1, loss_end - loss_start)")
+    # Only the longest example goes on as a whole.
+    read = examples.select(
+        "conv_id",
+        "example",
+        F.when(F.col("last"), F.col("formatted")).alias("whole"),
+        F.coalesce(unescaped(reply), F.lit("")).alias("reply"),
     )
+    whole = read.groupBy("conv_id").agg(F.max("whole").alias("formatted"), _joined("example", "reply").alias("replies"))
     parts = F.split("formatted", r"<\|end\|>")
     turn = F.transform(
         F.slice(parts, 1, F.size(parts) - 1),

@@ -186,6 +186,26 @@ def test_conversations_come_back_from_their_examples(spark):
     assert conversation_digests(df.where("false")).count() == 0
 
 
+def test_every_example_holds_its_whole_context(spark):
+    # Turns made up for the test; conversation 2 ends without a reply.
+    roles = {1: ["user", "assistant"] * 3, 2: ["system", "user", "assistant", "assistant", "user"]}
+    turns = [(conv, n, role, f"é{conv} says {n}") for conv, all_roles in roles.items() for n, role in enumerate(all_roles)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
+    expected = set()
+    for conv, all_roles in roles.items():
+        formatted, replies = "", 0
+        for n, role in enumerate(all_roles):
+            formatted += f"<|turn|>{role}<|text|>é{conv} says {n}<|end|>"
+            if role == "assistant":
+                expected.add((conv, replies, formatted, f"é{conv} says {n}"))
+                replies += 1
+        if all_roles[-1] != "assistant":
+            expected.add((conv, replies, formatted, None))
+    found = prefix_examples(df).collect()
+    spans = [r.formatted[r.loss_start : r.loss_end] if r.loss_start is not None else None for r in found]
+    assert {(r.conv_id, r.example, r.formatted, span) for r, span in zip(found, spans, strict=True)} == expected
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rnd = np.random.default_rng(3)
     rows = [(i, rnd.normal(size=8).round(1).tolist()) for i in range(300)]
