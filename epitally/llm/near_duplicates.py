@@ -39,6 +39,8 @@ SKETCH_BITS = 64 * SKETCH_LONGS
 PARITY_LONGS = 16
 #: Shingles that are hashed at once; bounds memory on long documents.
 _SLICE = 4096
+#: Text bytes whose words and shingles are held together.
+_PART_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ def _signatures(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
         seeds = mixed(np.arange(1, 2 * rule.samples + 1, dtype=np.uint64)).astype(np.uint32)
         factors, shifts = seeds[: rule.samples] | np.uint32(1), seeds[rule.samples :]
         salts = mixed(np.arange(rule.bands, dtype=np.uint64) + np.uint64(1 << 40))
-        for batch in in_parts(batches, 1):
+        for batch in in_parts(batches, 1, _PART_BYTES):
             sizes, digests, keys, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column(1), rule.shingle_words):
                 sizes.append(len(shingles))
@@ -147,7 +149,7 @@ def _signatures(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
 def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches, 1):
+        for batch in in_parts(batches, 1, _PART_BYTES):
             sets = list(shingle_sets(batch.column(1), shingle_words))
             parities = [_odd_bits(s, PARITY_LONGS) for s in sets]
             yield pa.RecordBatch.from_arrays(

@@ -9,7 +9,6 @@ chance of about 1 in 2**64.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import pyarrow as pa
 #: Bytes that separate words.
 SEPARATORS = b" \t\n\v\f\r"
 #: Text bytes worked on at once; bounds the temporary arrays.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[list(SEPARATORS)] = False
@@ -30,20 +29,21 @@ _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
 
 
-@lru_cache(maxsize=8)
-def _power_table(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+#: The longest powers computed so far for each base. Workers live on, so one table per base is kept, no longer than needed.
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """``base ** i`` and its inverse modulo 2**64 for ``i`` below ``size``."""
 
     def powers(b: int) -> np.ndarray:
-        table = np.full(size, b, dtype=np.uint64)
+        table = np.full(1 << (size - 1).bit_length(), b, dtype=np.uint64)
         table[0] = 1
-        return np.multiply.accumulate(table)
+        return np.multiply.accumulate(table, out=table)
 
-    return powers(base), powers(pow(base, -1, 1 << 64))
-
-
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _power_table(base, 1 << max(20, (size - 1).bit_length()))
+    if base not in _POWERS or len(_POWERS[base][0]) < size:
+        _POWERS[base] = powers(base), powers(pow(base, -1, 1 << 64))
+    up, down = _POWERS[base]
     return up[:size], down[:size]
 
 
