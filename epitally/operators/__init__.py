@@ -48,8 +48,10 @@ from epitally.operators.populations import (
 from epitally.operators.ranges import (
     RangeRejected,
     check_range,
+    first_requests,
     range_request_check,
     request_totals,
+    requested_running_totals,
     validate_range,
 )
 from epitally.operators.recovery import recovered_lines
@@ -85,6 +87,7 @@ __all__ = [
     "filter_date_range",
     "filter_fixed_window",
     "first_case_date",
+    "first_requests",
     "forecast_backtest",
     "is_world",
     "join_population",
@@ -107,6 +110,7 @@ __all__ = [
     "report_line_check",
     "reporting_gaps",
     "request_totals",
+    "requested_running_totals",
     "seven_day_average",
     "sum_by_location",
     "sum_by_period",

@@ -152,17 +152,40 @@ def running_totals(daily: DataFrame, days: Column) -> DataFrame:
     return materialize(running.select("location", F.explode(holds).alias("day"), *RUNNING), "running-totals")
 
 
-def request_totals(checked: DataFrame, daily: DataFrame) -> DataFrame:
+def _asked_days(checked: DataFrame) -> DataFrame:
+    """Per accepted request, the two days whose running totals answer it."""
+    return checked.where("accepted").select(
+        "request_id", "measure", F.col("end_date").alias("last_day"), F.date_sub("start_date", 1).alias("day_before")
+    )
+
+
+def requested_running_totals(checked: DataFrame, daily: DataFrame) -> DataFrame:
+    """``running_totals`` on the days that answer the accepted requests."""
+    named = _asked_days(checked).select(F.explode(F.array("last_day", "day_before")).alias("day"))
+    return running_totals(daily, named.agg(F.collect_set("day")).scalar())
+
+
+def first_requests(checked: DataFrame) -> DataFrame:
+    """Per measure and range of the accepted requests, the one with the smallest id.
+
+    All requests for that measure and range have its answer.
+    """
+    return checked.where("accepted").groupBy("measure", "start_date", "end_date", "accepted").agg(
+        F.min("request_id").alias("request_id")
+    )
+
+
+def request_totals(checked: DataFrame, daily: DataFrame, running: DataFrame | None = None) -> DataFrame:
     """Per accepted request and location with rows in its range: the measure's total.
 
     ``checked`` is the output of ``range_request_check``. Null values add
     nothing and a location whose values in range are all null gets null.
+    ``running`` is what ``requested_running_totals`` gave for these requests
+    or more; without it, it is made here.
     """
-    accepted = checked.where("accepted").select(
-        "request_id", "measure", F.col("end_date").alias("last_day"), F.date_sub("start_date", 1).alias("day_before")
-    )
-    named = accepted.select(F.explode(F.array("last_day", "day_before")).alias("day"))
-    running = running_totals(daily, named.agg(F.collect_set("day")).scalar())
+    accepted = _asked_days(checked)
+    if running is None:
+        running = requested_running_totals(checked, daily)
     # Each request expands to one row per location, so requests are dealt out
     # to the session's shuffle width: given explicitly, adaptive execution
     # keeps it, and a small table does not produce all answers in one task.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from epitally.operators import (
     checked_broadcast,
     feed_file_audit,
+    first_requests,
     latest_population_lines,
     latest_populations,
     parse_report_lines,
@@ -25,7 +26,9 @@ from epitally.operators import (
     recovered_lines,
     report_line_check,
     request_totals,
+    requested_running_totals,
 )
+from epitally.sinks.folders import write_sorted_folders
 from epitally.sinks.tsv import LINE_PATTERN, check_output_path
 from epitally.sources import daily_reports, population_lines, populations, range_requests
 from epitally.sources import report_lines as _report_lines
@@ -41,36 +44,26 @@ def write_request_totals(
     ``<output>/totals/request_id=<id>/`` holds ``location<TAB>total`` lines
     sorted by location; ``<output>/rejected`` holds the rejected requests
     with their reason, ``<output>/without_reports`` the accepted ones that
-    match no reports (both Parquet). Rows are hashed by request id into the
-    session's shuffle width - given explicitly, so adaptive execution does
-    not merge them into a few tasks that would write every folder serially -
-    and each request's rows land in one task, hence one file.
+    match no reports (both Parquet). ``totals`` needs only the answers to the
+    ``first_requests``, which the other requests share.
     """
     check_output_path(checked.sparkSession, output_path, inputs)
-    spark = totals.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    asked = ["measure", "start_date", "end_date"]
+    firsts = first_requests(checked).select(*asked, F.col("request_id").alias("first"))
+    alike = checked.where("accepted").join(firsts, asked).select("request_id", "first")
+    # The tab after the location sorts below every printable character, so
+    # line order is location byte order.
     line = F.concat(
         F.col("location"), F.lit("\t"), F.coalesce(F.col("total").cast("string"), F.lit(""))
     )
-    # The sort is on the written line itself: a sort key that the final
-    # projection drops does not survive the writer's own ordering by request
-    # id. The tab after the location sorts below every printable character,
-    # so line order is location byte order.
-    (
-        totals.repartition(width, "request_id")
-        .select("request_id", line.alias("value"))
-        .sortWithinPartitions("request_id", "value")
-        .write.mode("overwrite")
-        .partitionBy("request_id")
-        .text(f"{output_path}/totals")
-    )
+    lines = totals.select("request_id", line.alias("value"))
+    answered = write_sorted_folders(lines, alike, "request_id", f"{output_path}/totals")
     (
         checked.filter(~F.col("accepted"))
         .select("request_id", "start_date", "end_date", "reason")
         .write.mode("overwrite")
         .parquet(f"{output_path}/rejected")
     )
-    answered = totals.select("request_id").distinct()
     (
         checked.filter(F.col("accepted"))
         .select("request_id", "start_date", "end_date")
@@ -160,14 +153,15 @@ def run_totals_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer all requests, write the per-request files to a new work folder
     and return the answers.
 
-    The answers are written once as a table in the checkpoint folder; the
-    per-request files and the returned rows both read that table.
+    Many requests may ask for the same range, so the files are made from one
+    answer per range.
     """
     output = work_path(spark, "totals_for_requests")
-    checked = range_request_check(range_requests(spark, tables_dir))
-    totals = materialize(request_totals(checked, daily_reports(spark, tables_dir)), "request-totals")
-    write_request_totals(checked, totals, output)
-    return totals
+    checked = materialize(range_request_check(range_requests(spark, tables_dir)), "checked-requests")
+    daily = daily_reports(spark, tables_dir)
+    running = requested_running_totals(checked, daily)
+    write_request_totals(checked, request_totals(first_requests(checked), daily, running), output)
+    return request_totals(checked, daily, running)
 
 
 # Reference SQL over the tables as views. The line rules are stated once as

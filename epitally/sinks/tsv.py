@@ -29,13 +29,18 @@ def _places(spark: SparkSession, path: str) -> list[str]:
     return [files.makeQualified(p).toString().rstrip("/") for p in (hadoop_path, *found)]
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute path with its file system, such as ``file:/data/out``."""
+    return _places(spark, path)[0]
+
+
 def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str] = ()) -> None:
     """Refuse an output folder that equals, contains or lies in one of ``inputs``.
 
     Replacing such a folder would delete the input before it is read, or the
     next run would read the result as input.
     """
-    out = _places(spark, output)[0]
+    out = qualified_path(spark, output)
     for src in inputs:
         for place in _places(spark, str(src)) if src is not None else ():
             if f"{place}/".startswith(f"{out}/") or f"{out}/".startswith(f"{place}/"):

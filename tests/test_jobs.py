@@ -158,6 +158,36 @@ def test_request_totals_write_one_sorted_file_per_request(spark, small_tables, s
     assert rejected.count() == checked.filter(~checked.accepted).count()
 
 
+@pytest.mark.parametrize("remote", [False, True])
+def test_requests_for_one_range_share_its_answer(spark, scratch, remote):
+    from epitally.operators import first_requests, range_request_check, request_totals
+    from epitally.plans.feed import read_request_totals, write_request_totals
+
+    # Made-up reports and requests; many locations, so that one answer fills several batches.
+    daily = spark.range(2500).selectExpr(
+        "date'2020-02-01' as date", "concat('é', id) as location", "if(id = 7, null, id) as new_cases", "0L as new_deaths"
+    )
+    asked = [(5, "2020-02-01", "2020-02-03", "cases"), (3, "2020-02-01", "2020-2-3", "cases"), (9, "2020-02-01", "2020-02-03", "deaths"),
+             (4, "2020-03-01", "2020-03-02", "cases"), (2, "2020-03-01", "2020-03-02", "cases"), (1, "2020-02-03", "2020-02-01", "cases")]
+    checked = range_request_check(spark.createDataFrame(asked, "request_id long, start_text string, end_text string, measure string"))
+    firsts = first_requests(checked)
+    assert sorted(r.request_id for r in firsts.collect()) == [2, 3, 9]
+    out = f"{scratch}/out"
+    if remote:
+        # A path that only Hadoop's file systems can open.
+        spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.epitally-test.link./to", f"file://{scratch}")
+        out = "viewfs://epitally-test/to/out"
+    _write(scratch, "out/totals/request_id=77/part-00000.txt", "Old\t1\n")
+    write_request_totals(checked, request_totals(firsts, daily), out)
+    folders = {os.path.basename(f): _output_lines(f) for f in glob.glob(f"{scratch}/out/totals/request_id=*")}
+    assert sorted(folders) == ["request_id=3", "request_id=5", "request_id=9"]
+    assert folders["request_id=3"] == folders["request_id=5"] == sorted(f"é{i}\t{'' if i == 7 else i}" for i in range(2500))
+    assert os.path.exists(f"{scratch}/out/totals/_SUCCESS")
+    assert sorted(r.request_id for r in spark.read.parquet(f"{out}/without_reports").collect()) == [2, 4]
+    every = request_totals(checked, daily).select("request_id", "location", "total")
+    assert sorted(read_request_totals(spark, out).collect(), key=str) == sorted(every.collect(), key=str)
+
+
 def test_job_output_sorted_on_a_real_feed(spark, small_tables, scratch):
     out = os.path.join(scratch, "cases")
     got = jobs.cases_job(spark, os.path.join(small_tables, "report_lines.parquet"), out)
