@@ -215,7 +215,10 @@ def leading_locations(
     numbers = F.sequence(F.lit(0), F.lit(blocks - 1))
     own = F.pmod(F.xxhash64("location"), F.lit(blocks)).cast("int")
     followers = curves.select("*", own.alias("a"), F.explode(numbers).alias("b"))
-    leaders = curves.select("*", F.explode(numbers).alias("a"), own.alias("b"))
+    # Columns of its own: the two sides come from one table, and Spark may
+    # otherwise drop those of this side as unused.
+    copied = [F.col(c).alias(c) for c in curves.columns]
+    leaders = curves.select(*copied, F.explode(numbers).alias("a"), own.alias("b"))
 
     def compare(followers: pa.Table, leaders: pa.Table) -> pa.Table:
         names, matrices = [], []
