Answer requests for one range together in request_totals

Symptom: totals_for_requests spent most of its CPU time on looking up two running totals per request and location, again for each request that asked for the same range.
Evidence: the stage that makes the answers took 18 of 43 CPU seconds; 30,533 accepted requests named 11,009 measures and ranges.
Fix: up to 16 requests for one measure and range go through the lookups as one row and are told apart afterwards, so each location's total is worked out once for them.
Effect: at 1 GB of input CPU 766 -> 762 s, shuffle 0.41 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3517 -> 2784 s, shuffle 1.04 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 1 GB of input CPU 1073 -> 754 s, shuffle 0.41 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -16,7 +16,8 @@ range join of requests with report rows, it sums the reports once into a
 per-location daily series, turns that into running totals, and answers each
 request with two lookups: total = running(end) - running(start - 1). Running
 totals are kept only for the days that requests name, so a stray date in the
-feed costs one row and not a calendar.
+feed costs one row and not a calendar. Requests for the same measure and range
+share these lookups.
 """
 
 from __future__ import annotations
@@ -122,6 +123,9 @@ RUNNING = ("rows", "cases", "cases_n", "deaths", "deaths_n")
 #: The locations of a day are looked up in so many parts, since most requests
 #: may end on the same day.
 DAY_PARTS = 16
+#: So many requests for one range are answered together. More would save little
+#: and put much of the output into few tasks when most requests ask for one range.
+ANSWERED_TOGETHER = 16
 
 
 def running_totals(daily: DataFrame, days: Column) -> DataFrame:
@@ -175,6 +179,19 @@ def first_requests(checked: DataFrame) -> DataFrame:
     )
 
 
+def _asked_ranges(checked: DataFrame) -> DataFrame:
+    """The accepted requests by measure and range, with up to ``ANSWERED_TOGETHER`` ids in a row."""
+    asked = ["measure", "last_day", "day_before"]
+    place = F.row_number().over(Window.partitionBy(*asked).orderBy("request_id"))
+    # In structs, since a list of bare ids would leave out a null one.
+    return (
+        _asked_days(checked)
+        .withColumn("batch", F.floor((place - 1) / ANSWERED_TOGETHER))
+        .groupBy(*asked, "batch")
+        .agg(F.collect_list(F.struct("request_id")).alias("requests"))
+    )
+
+
 def request_totals(checked: DataFrame, daily: DataFrame, running: DataFrame | None = None) -> DataFrame:
     """Per accepted request and location with rows in its range: the measure's total.
 
@@ -183,15 +200,15 @@ def request_totals(checked: DataFrame, daily: DataFrame, running: DataFrame | No
     ``running`` is what ``requested_running_totals`` gave for these requests
     or more; without it, it is made here.
     """
-    accepted = _asked_days(checked)
     if running is None:
         running = requested_running_totals(checked, daily)
     # Each request expands to one row per location, so requests are dealt out
     # to the session's shuffle width: given explicitly, adaptive execution
     # keeps it, and a small table does not produce all answers in one task.
     width = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = accepted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DAY_PARTS - 1)))).repartition(
-        width, "request_id", "part"
+    parts = F.explode(F.sequence(F.lit(0), F.lit(DAY_PARTS - 1)))
+    asked = _asked_ranges(checked).withColumn("part", parts).repartition(
+        width, "measure", "last_day", "day_before", "batch", "part"
     )
     part = F.pmod(F.hash("location"), F.lit(DAY_PARTS))
     at_end = running.select(
@@ -208,6 +225,7 @@ def request_totals(checked: DataFrame, daily: DataFrame, running: DataFrame | No
     total = F.when(
         F.col("measure") == "cases", F.when(within("cases_n") > 0, within("cases"))
     ).otherwise(F.when(within("deaths_n") > 0, within("deaths")))
-    return pairs.where(within("rows") > 0).select(
-        "request_id", "measure", "location", total.cast("bigint").alias("total")
+    answers = pairs.where(within("rows") > 0).select(
+        "measure", "location", total.cast("bigint").alias("total"), F.inline("requests")
     )
+    return answers.select("request_id", "measure", "location", "total")

@@ -5,11 +5,13 @@ lookup is broadcast, no cartesian products and no Python in the hot path."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 from epitally.operators import range_request_check, report_line_check, request_totals
 from epitally.plans import reports, series
 from epitally.sources import daily_reports, range_requests, report_lines
+from tests.helpers import rows_of
 
 
 def _explain(df, mode: str) -> str:
@@ -51,6 +53,26 @@ def test_request_totals_use_equi_joins_only(spark, small_tables):
     assert "NestedLoopJoin" not in text
 
 
+def test_requests_for_one_range_are_looked_up_together(spark):
+    # Made-up requests: 40 for one range, one of them without an id and one listed twice.
+    day = dt.date
+    ids = [None, *range(38), 37]
+    checked = spark.createDataFrame(
+        [(i, day(2020, 2, 2), day(2020, 2, 9), True, "cases") for i in ids] + [(99, day(2020, 2, 9), None, False, "cases")],
+        "request_id long, start_date date, end_date date, accepted boolean, measure string",
+    )
+    daily = spark.createDataFrame(
+        [(day(2020, 2, 1), "A", 1, 1), (day(2020, 2, 2), "A", 2, 1), (day(2020, 2, 9), "A", 4, 1), (day(2020, 2, 3), "B", None, 1),
+         (day(2020, 2, 1), "C", 8, 1), (day(2020, 2, 3), None, 8, 1), (None, "A", 8, 1)],
+        "date date, location string, new_cases long, new_deaths long",
+    )
+    totals = request_totals(checked, daily)
+    assert rows_of(totals) == sorted(((i, "cases", *t) for i in ids for t in (("A", 6), ("B", None))), key=repr)
+    # The lookups give one row per location for up to 16 requests; only then are their ids told apart.
+    text = _plan(totals)
+    assert text.index("inline(requests") < text.index("BroadcastHashJoin")
+
+
 def test_line_parse_stays_in_generated_code(spark, small_tables):
     text = _plan(report_line_check(report_lines(spark, small_tables)))
     assert "WholeStageCodegen" in text or "*(" in text
