@@ -6,7 +6,7 @@ worked out for distinct location texts only, never for every report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions import canonical_location
@@ -28,18 +28,34 @@ def report_fault() -> Column:
     )
 
 
-def respelled_locations(reports: DataFrame, regs: DataFrame) -> DataFrame:
+def counts_and_unusable(once: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(usable reports per ``location``, unusable reports with their ``reason``).
+
+    Both come from one aggregation, so the reports are read once for them: usable
+    ones are counted by location, and each unusable one is a group of its own.
+    """
+    usable = F.col("reason").isNull()
+    groups = once.groupBy(
+        F.when(usable, F.col("location")).alias("location"),
+        F.when(~usable, F.struct(*REPORT_COLUMNS, "reason")).alias("unusable"),
+    ).agg(F.count("*").alias("reports"))
+    # Written also because Spark would otherwise move the Python step of the
+    # canonical names below the aggregation, onto every report.
+    groups = materialize(groups, "location-counts")
+    counts = groups.where("unusable is null").select("location", "reports")
+    return counts, groups.where("unusable is not null").select("unusable.*")
+
+
+def respelled_locations(counts: DataFrame, regs: DataFrame) -> DataFrame:
     """``location`` texts to replace, each with its ``spelling``.
 
-    A canonical form takes the spelling of its last registry line with a
-    population, else that of most reports; ties go to the first in byte order.
+    ``counts`` has the number of ``reports`` per location. A canonical form
+    takes the spelling of its last registry line with a population, else that
+    of most reports; ties go to the first in byte order.
     """
-    # Written first: Spark would otherwise move the Python step below the
-    # aggregation, onto every report.
-    counts = materialize(reports.groupBy("location").agg(F.count("*").alias("reports")), "location-counts")
-    named = counts.withColumn("canonical", canonical_location("location"))
-    commonest = named.groupBy("canonical").agg(
-        F.min(F.struct(F.negative("reports"), "location"))["location"].alias("commonest")
+    alike = Window.partitionBy("canonical").orderBy(F.desc("reports"), "location")
+    named = counts.withColumn("canonical", canonical_location("location")).withColumn(
+        "commonest", F.first("location").over(alike)
     )
     registered = (
         materialize(latest_populations(regs).select("location", "line_no"), "registry-names")
@@ -47,7 +63,7 @@ def respelled_locations(reports: DataFrame, regs: DataFrame) -> DataFrame:
         .groupBy("canonical")
         .agg(F.max_by("location", "line_no").alias("registered"))
     )
-    spelled = named.join(commonest, "canonical").join(registered, "canonical", "left")
+    spelled = named.join(registered, "canonical", "left")
     return spelled.select("location", F.coalesce("registered", "commonest").alias("spelling")).where(
         "location <> spelling"
     )
@@ -61,9 +77,10 @@ def clean_reports(daily: DataFrame, regs: DataFrame) -> tuple[DataFrame, DataFra
     """
     once = daily.select(*REPORT_COLUMNS).distinct().withColumn("reason", report_fault())
     once = materialize(once, "single-reports")
+    counts, unusable = counts_and_unusable(once)
+    respelled = materialize(respelled_locations(counts, regs), "respelled-locations")
     usable = once.where(F.col("reason").isNull()).drop("reason")
-    respelled = materialize(respelled_locations(usable, regs), "respelled-locations")
     clean = usable.join(checked_broadcast(respelled), "location", "left").withColumn(
         "location", F.coalesce("spelling", "location")
     )
-    return clean.select(*REPORT_COLUMNS), once.where(F.col("reason").isNotNull())
+    return clean.select(*REPORT_COLUMNS), unusable

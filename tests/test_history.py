@@ -65,6 +65,26 @@ def test_clean_reports_have_one_spelling_and_no_copies(spark):
     assert clean_reports(daily.limit(0), regs)[0].count() == 0
 
 
+def test_unusable_reports_are_found_without_reading_all_reports_again(spark):
+    day, at = dt.date(2020, 2, 1), dt.datetime(2020, 2, 2)
+    unusable = [
+        (1, None, "A", 1, 1, at, "no_date"),
+        (1, None, None, 1, 1, at, "no_date"),
+        (None, None, None, None, None, None, "no_date"),
+        (2, day, None, 2**40, 1, at, "no_location"),
+        (3, day, "a", None, -(2**40), at, "bad_count"),
+        (4, day, "a", None, -(2**40), at, "bad_count"),
+    ]
+    usable = [(5, day, "a", None, None, at), (5, day, "a", 1, None, at), (None, day, "A", 1, 1, None), (6, day, "", 1, 1, at)]
+    daily = spark.createDataFrame([r[:6] for r in unusable] * 2 + usable * 2, REPORTS)
+    clean, found = clean_reports(daily, spark.createDataFrame([], REGISTRY))
+    assert found.columns == [*daily.columns, "reason"]
+    assert rows_of(found) == sorted(unusable, key=repr)
+    # Unusable reports don't count for the spelling: "a" has two usable ones and "A" one.
+    assert rows_of(clean) == sorted([(*r[:2], r[2].lower(), *r[3:]) for r in usable], key=repr)
+    assert set(found.inputFiles()).isdisjoint(clean.inputFiles())
+
+
 def test_total_history_keeps_every_state(spark):
     daily = _reports(
         spark,
